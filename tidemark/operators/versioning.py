@@ -157,14 +157,15 @@ def replay_versions(
 
 
 def batch_changes(staged: DataFrame, keys: list[str], batch_col: str = "batch_id",
-                  digest_col: str = "message_digest") -> DataFrame:
+                  digest_col: str = "message_digest", all_batches: DataFrame | None = None) -> DataFrame:
     """Per batch of ``staged`` (loaded into an empty table): what the load did.
 
     Columns: ``batch_id, staged, closed, inserted, unchanged, open_after,
     open_keys_after``.  ``closed`` counts rows whose ``batchid_out`` became
     ``B - 1``; ``unchanged`` counts open rows whose key was staged and that
     stayed open; ``open_keys_after`` counts distinct non-NULL keys with an
-    open row.  Everything is derived from the per-(key, batch, digest)
+    open row.  ``all_batches`` (column ``batch_id``) lists batches that may
+    have staged nothing.  Everything is derived from the per-(key, batch, digest)
     triples, so the cost does not depend on how many batches there are.
     """
     data_cols = [c for c in staged.columns if c not in (batch_col, digest_col)]
@@ -184,10 +185,13 @@ def batch_changes(staged: DataFrame, keys: list[str], batch_col: str = "batch_id
         F.count(F.lit(1)).alias("staged"),
         F.sum(F.when(~_keys_present(keys), 1).otherwise(0)).alias("inserted_unkeyed"),
     )
+    if all_batches is not None:
+        per_stage = all_batches.select(F.col("batch_id").cast("bigint")).distinct().join(
+            per_stage, "batch_id", "left")
     joined = (
         per_stage.join(per_insert, "batch_id", "left")
         .join(per_close, "batch_id", "left")
-        .fillna(0, ["inserted_keyed", "unchanged", "new_keys", "closed", "inserted_unkeyed"])
+        .fillna(0, ["staged", "inserted_keyed", "unchanged", "new_keys", "closed", "inserted_unkeyed"])
         .withColumn("inserted", F.col("inserted_keyed") + F.col("inserted_unkeyed"))
     )
     # Running totals over the batch sequence: one row per batch, so tiny.
