@@ -45,15 +45,27 @@ def _keys_present(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
+def _surrogate(keys: list[str], digest_col: str) -> Column:
+    """Extra partition column: NULL for keyed rows, unique per (batch, digest) otherwise.
+
+    A NULL key never matches, so each unkeyed (batch, digest) group is its
+    own partition: it is inserted and never closed, and unkeyed rows spread
+    over many partitions instead of piling into one.
+    """
+    return F.when(~_keys_present(keys), F.struct(F.col(_B).alias("b"), F.col(digest_col).alias("d")))
+
+
 def _triples(staged: DataFrame, keys: list[str], batch_col: str, digest_col: str,
              data_cols: list[str]) -> DataFrame:
     """Collapse staged rows to one row per (key, batch, digest) with a copy count."""
+    # Equal digests mean equal values, so grouping on every column forms the
+    # same groups as (key, batch, digest) while keeping a hash aggregation.
     others = [c for c in data_cols if c not in keys]
     return (
-        staged.filter(_keys_present(keys))
-        .groupBy(*keys, F.col(batch_col).alias(_B), digest_col)
-        .agg(F.count(F.lit(1)).alias(_N), *[F.any_value(c).alias(c) for c in others])
+        staged.groupBy(*keys, F.col(batch_col).alias(_B), digest_col, *others)
+        .agg(F.count(F.lit(1)).alias(_N))
         .withColumn("_seed_in", F.lit(None).cast("bigint"))
+        .withColumn("_sur", _surrogate(keys, digest_col))
     )
 
 
@@ -61,23 +73,27 @@ def _seed(open_rows: DataFrame, keys: list[str], digest_col: str, data_cols: lis
     """Current open rows as a pseudo-batch 0 that precedes every staged batch."""
     others = [c for c in data_cols if c not in keys]
     return (
-        open_rows.filter(_keys_present(keys))
-        .groupBy(*keys, F.col("batchid_in").alias("_seed_in"), digest_col)
-        .agg(F.count(F.lit(1)).alias(_N), *[F.any_value(c).alias(c) for c in others])
+        open_rows.groupBy(*keys, F.col("batchid_in").alias("_seed_in"), digest_col, *others)
+        .agg(F.count(F.lit(1)).alias(_N))
         .withColumn(_B, F.lit(0).cast("bigint"))
+        .withColumn("_sur", _surrogate(keys, digest_col))
     )
 
 
 def _annotate(triples: DataFrame, keys: list[str], digest_col: str) -> DataFrame:
     """Classify each (key, batch) as keep or insert and find when each inserted row closes."""
-    by_key = Window.partitionBy(*keys).orderBy(_B)
+    part = [*keys, "_sur"]
+    by_key = Window.partitionBy(*part).orderBy(_B)
     before = by_key.rangeBetween(Window.unboundedPreceding, -1)
-    after = by_key.rangeBetween(1, Window.unboundedFollowing)
-    by_key_batch = Window.partitionBy(*keys, _B)
-    by_key_digest = Window.partitionBy(*keys, digest_col).orderBy(_B)
+    # "Later batches" as a growing frame over descending batch order: Spark
+    # evaluates growing frames incrementally, whereas a frame running to
+    # UNBOUNDED FOLLOWING is recomputed for every row (quadratic per key).
+    after = Window.partitionBy(*part).orderBy(F.col(_B).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    same_batch = by_key.rangeBetween(Window.currentRow, Window.currentRow)
+    by_key_digest = Window.partitionBy(*part, digest_col).orderBy(_B)
 
     step1 = (
-        triples.withColumn("_digests", F.count(F.lit(1)).over(by_key_batch))
+        triples.withColumn("_digests", F.count(F.lit(1)).over(same_batch))
         .withColumn("_prev_batch", F.max(_B).over(before))
         .withColumn("_prev_same", F.lag(_B).over(by_key_digest))
         .withColumn(
@@ -87,7 +103,8 @@ def _annotate(triples: DataFrame, keys: list[str], digest_col: str) -> DataFrame
             & (F.col("_prev_same") == F.col("_prev_batch")),
         )
     )
-    nxt = F.first(F.struct(F.col("_keep").alias("keep"), F.col(digest_col).alias("digest"))).over(after)
+    # The last row of ``after`` belongs to the nearest later batch.
+    nxt = F.last(F.struct(F.col("_keep").alias("keep"), F.col(digest_col).alias("digest"))).over(after)
     step2 = (
         step1.withColumn("_next_batch", F.min(_B).over(after))
         .withColumn("_next_insert", F.min(F.when(~F.col("_keep"), F.col(_B))).over(after))
@@ -101,11 +118,6 @@ def _annotate(triples: DataFrame, keys: list[str], digest_col: str) -> DataFrame
             .otherwise(F.col("_next_batch") - 1)
             .cast("bigint"),
         )
-        .withColumn(
-            "_kept_copies",
-            F.last(F.when(~F.col("_keep"), F.col(_N)), ignorenulls=True).over(
-                by_key_digest.rowsBetween(Window.unboundedPreceding, -1)),
-        )
     )
     return step2
 
@@ -133,7 +145,7 @@ def replay_versions(
         triples = _seed(open_rows.select("batchid_in", *data_cols, digest_col), keys,
                         digest_col, data_cols).unionByName(triples)
     annotated = _annotate(triples, keys, digest_col)
-    inserted = (
+    return (
         annotated.filter(~F.col("_keep"))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(_N).cast("int"))))
         .select(
@@ -143,17 +155,6 @@ def replay_versions(
             digest_col,
         )
     )
-    unkeyed = staged.filter(~_keys_present(keys)).select(
-        F.col(batch_col).cast("bigint").alias("batchid_in"),
-        F.lit(OPEN).cast("bigint").alias("batchid_out"),
-        *data_cols,
-        digest_col,
-    )
-    if open_rows is not None:
-        unkeyed = unkeyed.unionByName(
-            open_rows.filter(~_keys_present(keys)).select(
-                "batchid_in", "batchid_out", *data_cols, digest_col))
-    return inserted.unionByName(unkeyed)
 
 
 def batch_changes(staged: DataFrame, keys: list[str], batch_col: str = "batch_id",
@@ -170,35 +171,39 @@ def batch_changes(staged: DataFrame, keys: list[str], batch_col: str = "batch_id
     """
     data_cols = [c for c in staged.columns if c not in (batch_col, digest_col)]
     annotated = _annotate(_triples(staged, keys, batch_col, digest_col, data_cols), keys, digest_col)
+    # Copies kept open by a keeping batch: those of the same digest at the
+    # key's most recent inserting batch.
+    annotated = annotated.withColumn(
+        "_kept_copies",
+        F.last(F.when(~F.col("_keep"), F.col(_N)), ignorenulls=True).over(
+            Window.partitionBy(*keys, "_sur", digest_col).orderBy(_B)
+            .rowsBetween(Window.unboundedPreceding, -1)),
+    )
     ins = F.when(~F.col("_keep"), F.col(_N)).otherwise(0)
-    per_insert = annotated.groupBy(F.col(_B).alias("batch_id")).agg(
-        F.sum(ins).alias("inserted_keyed"),
+    first_touch = F.col("_prev_batch").isNull() & _keys_present(keys)
+    per_batch = annotated.groupBy(F.col(_B).alias("batch_id")).agg(
+        F.sum(_N).alias("staged"),
+        F.sum(ins).alias("inserted"),
         F.sum(F.when(F.col("_keep"), F.col("_kept_copies")).otherwise(0)).alias("unchanged"),
-        F.count_distinct(F.when(F.col("_prev_batch").isNull(), F.struct(*keys))).alias("new_keys"),
+        F.count_distinct(F.when(first_touch, F.struct(*keys))).alias("new_keys"),
     )
     per_close = (
         annotated.filter(~F.col("_keep") & (F.col("_out") != OPEN))
         .groupBy((F.col("_out") + 1).alias("batch_id"))
         .agg(F.sum(F.col(_N)).alias("closed"))
     )
-    per_stage = staged.groupBy(F.col(batch_col).cast("bigint").alias("batch_id")).agg(
-        F.count(F.lit(1)).alias("staged"),
-        F.sum(F.when(~_keys_present(keys), 1).otherwise(0)).alias("inserted_unkeyed"),
-    )
     if all_batches is not None:
-        per_stage = all_batches.select(F.col("batch_id").cast("bigint")).distinct().join(
-            per_stage, "batch_id", "left")
+        per_batch = all_batches.select(F.col("batch_id").cast("bigint")).distinct().join(
+            per_batch, "batch_id", "left")
     joined = (
-        per_stage.join(per_insert, "batch_id", "left")
-        .join(per_close, "batch_id", "left")
-        .fillna(0, ["staged", "inserted_keyed", "unchanged", "new_keys", "closed", "inserted_unkeyed"])
-        .withColumn("inserted", F.col("inserted_keyed") + F.col("inserted_unkeyed"))
+        per_batch.join(per_close, "batch_id", "left")
+        .fillna(0, ["staged", "inserted", "unchanged", "new_keys", "closed"])
     )
     # Running totals over the batch sequence: one row per batch, so tiny.
     run = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(
         "batch_id",
-        "staged",
+        F.col("staged").cast("bigint").alias("staged"),
         F.col("closed").cast("bigint").alias("closed"),
         F.col("inserted").cast("bigint").alias("inserted"),
         F.col("unchanged").cast("bigint").alias("unchanged"),

@@ -34,8 +34,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per landed line (copies of a line collapse)."""
-    return feed.dropDuplicates(LINE_ID)
+    """One row per landed line (copies of a line collapse).
+
+    Rows equal in ``(file_name, line_no, landed_at)`` are whole copies, so a
+    plain ``distinct`` gives the same rows as deduplicating on those columns
+    and runs as a hash aggregation.
+    """
+    return feed.distinct()
 
 
 def sales_mapping() -> list[tuple[str, str, str, str]]:

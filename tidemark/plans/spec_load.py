@@ -50,15 +50,16 @@ def rule_checks(spec: Spec) -> list[tuple[str, F.Column]]:
     return rules
 
 
-def stage_spec_rows(rows: DataFrame, spec: Spec, batch_col: str = "batch_no") -> tuple[DataFrame, DataFrame]:
-    """Split spec rows into staged rows (with ``batch_seq`` and digest) and quarantined rows."""
+def stage_spec_rows(rows: DataFrame, spec: Spec, batch_col: str = "batch_no",
+                    out_col: str = "batch_seq") -> tuple[DataFrame, DataFrame]:
+    """Split spec rows into staged rows (with ``out_col`` and digest) and quarantined rows."""
     columns = [f.name for f in spec.schema.fields]
     rules = rule_checks(spec)
     bad = F.lit(False)
     for _, violated in rules:
         bad = bad | violated
     reason = F.concat_ws(", ", *[F.when(v, F.lit(r)) for r, v in rules])
-    base = rows.select(F.col(batch_col).cast("bigint").alias("batch_seq"), *columns)
+    base = rows.select(F.col(batch_col).cast("bigint").alias(out_col), *columns)
     staged = base.filter(~bad).withColumn(
         "message_digest", row_digest(spec.schema, columns))
     quarantined = base.filter(bad).withColumn("reason", reason)
@@ -83,12 +84,12 @@ def spec_versions(spark: SparkSession, data_dir: str, batches: list[int] | None
 def load_spec_versioned(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Whole spec-driven load as a persisted job; returns the table afterwards."""
     spec = load_spec()
-    staged, quarantined = stage_spec_rows(_spec_rows(spark, data_dir), spec)
+    rows = _spec_rows(spark, data_dir)
     table = VersionedTable(spark, target or new_folder(spark, "spec_versioned"), TABLE_NAME, spec.keys)
-    batches = _spec_rows(spark, data_dir).select(
-        F.col("batch_no").cast("bigint").alias("batch_seq")).distinct().withColumn(
+    batches = rows.select(F.col("batch_no").cast("bigint").alias("batch_seq")).distinct().withColumn(
         "source", F.lit(None).cast("string"))
-    table.load(staged, quarantined, batch_sources=batches)
+    table.load(rows.withColumnRenamed("batch_no", "batch_seq"),
+               lambda stage: stage_spec_rows(stage, spec, "batch_id", "batch_id"), batches)
     return table.read().select("batchid_in", "batchid_out", *[f.name for f in spec.schema.fields],
                                "message_digest")
 
