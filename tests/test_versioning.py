@@ -91,3 +91,14 @@ def test_batch_changes_counts(spark):
     assert (stats[6].closed, stats[6].inserted, stats[6].unchanged) == (2, 3, 2)
     assert stats[6].open_after == 9
     assert stats[6].open_keys_after == 5
+
+
+def test_running_totals_across_buckets(spark):
+    from tidemark.operators.versioning import running_totals
+    rows = [(i, i % 5 - 1) for i in range(1, 60)]
+    df = spark.createDataFrame(rows, "batch_id long, v long")
+    got = {r.batch_id: r.v_total for r in running_totals(df, "batch_id", ["v"], bucket_width=7).collect()}
+    total = 0
+    for i, v in rows:
+        total += v
+        assert got[i] == total

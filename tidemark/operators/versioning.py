@@ -199,19 +199,39 @@ def batch_changes(staged: DataFrame, keys: list[str], batch_col: str = "batch_id
         per_batch.join(per_close, "batch_id", "left")
         .fillna(0, ["staged", "inserted", "unchanged", "new_keys", "closed"])
     )
-    # Running totals over the batch sequence: one row per batch, so tiny.
-    run = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
+    totals = running_totals(joined.withColumn("_net", F.col("inserted") - F.col("closed")), "batch_id",
+                            ["_net", "new_keys"])
+    return totals.select(
         "batch_id",
         F.col("staged").cast("bigint").alias("staged"),
         F.col("closed").cast("bigint").alias("closed"),
         F.col("inserted").cast("bigint").alias("inserted"),
         F.col("unchanged").cast("bigint").alias("unchanged"),
-        F.sum(F.col("inserted") - F.col("closed")).over(run).cast("bigint").alias("open_after"),
-        F.sum("new_keys").over(run).cast("bigint").alias("open_keys_after"),
+        F.col("_net_total").cast("bigint").alias("open_after"),
+        F.col("new_keys_total").cast("bigint").alias("open_keys_after"),
     )
 
 
+def running_totals(df: DataFrame, order_col: str, cols: list[str], bucket_width: int = 4096) -> DataFrame:
+    """Add ``<col>_total``: the sum of ``col`` over rows with ``order_col`` up to this row's.
+
+    ``order_col`` is an integer sequence (batch ids).  Rows are cut into
+    buckets of ``bucket_width`` consecutive ids; each bucket is summed on its
+    own and offset by the totals of the buckets before it (one row per
+    bucket), so no single task sees the whole sequence.
+    """
+    bucket = F.floor(F.col(order_col) / bucket_width)
+    with_bucket = df.withColumn("_bucket", bucket)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = with_bucket.groupBy("_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in cols]).select(
+        "_bucket", *[F.coalesce(F.sum(f"_b_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols])
+    within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    out = with_bucket.join(offsets, "_bucket")
+    for c in cols:
+        out = out.withColumn(f"{c}_total", F.sum(c).over(within) + F.col(f"_o_{c}"))
+    return out.drop("_bucket", *[f"_o_{c}" for c in cols])
+
+
 def current_rows(versions: DataFrame) -> DataFrame:
     """The open versions: what a reader sees as current."""
     return versions.filter(F.col("batchid_out") == OPEN)

@@ -264,9 +264,10 @@ def sales_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``overtaken`` counts files with a later business date that landed
     earlier.  Rather than comparing every pair of files, each file is paired
-    only with the distinct *business dates* above its own (a small, bounded
-    set), and a running count per business date ordered by landing time gives
-    how many files of that date had landed before it.
+    only with the distinct *business dates* above its own whose first file
+    landed before it (a small, bounded set), and a running count per business
+    date ordered by landing time gives how many files of that date had landed
+    before it.
     """
     feed = read_feed(spark, data_dir)
     files = feed.select("file_name", "landed_at").distinct().withColumn(
@@ -275,8 +276,11 @@ def sales_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Business dates come from a yyyy/MM/dd path part, so there are at most
     # 9999 * 366 of them whatever the data size: a proven bound for broadcast.
-    dates = F.broadcast(files.select(F.col("business_date").alias("date")).distinct())
-    probes = files.join(dates, F.col("date") > F.col("business_date")).select(
+    # A date can only overtake a file that landed after the date's first file.
+    dates = F.broadcast(files.groupBy(F.col("business_date").alias("date")).agg(
+        F.min("landed_at").alias("_first_landed")))
+    probes = files.join(dates, (F.col("date") > F.col("business_date"))
+                        & (F.col("_first_landed") < F.col("landed_at"))).select(
         "file_name", "landed_at", "date", F.lit(1).alias("_probe"))
     points = files.select("file_name", "landed_at", F.col("business_date").alias("date"),
                           F.lit(0).alias("_probe"))
