@@ -38,9 +38,11 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
     Rows equal in ``(file_name, line_no, landed_at)`` are whole copies, so a
     plain ``distinct`` gives the same rows as deduplicating on those columns
-    and runs as a hash aggregation.
+    and runs as a hash aggregation.  Copies are rare, so rows are first
+    hash-partitioned by line: the aggregation then runs after the shuffle
+    instead of building a map-side table of nearly every row.
     """
-    return feed.distinct()
+    return feed.repartition(*LINE_ID).distinct()
 
 
 def sales_mapping() -> list[tuple[str, str, str, str]]:
