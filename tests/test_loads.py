@@ -125,3 +125,90 @@ def test_spec_constraint_violations(spark, data_root, folder):
     from tests.oracle import assert_same
     data_dir = os.path.join(data_root, folder)
     assert_same(P.spec_constraint_violations(spark, data_dir), duck(data_dir), P.SPEC_CONSTRAINT_VIOLATIONS_SQL)
+
+
+def test_versions_as_of_equal_a_stopped_load(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    for k in (3, 7):
+        as_of = S.sales_versions_as_of(spark, data_dir, k).drop("batchid_out")
+        staged, _, _ = S._staged_feed(spark, data_dir)
+        stopped = S.replay_versions(staged.filter(F.col("batch_seq") <= k), S.KEY, "batch_seq")
+        want = stopped.filter(F.col("batchid_out") == 999999999).select(*S.VERSION_COLUMNS).drop("batchid_out")
+        assert rows_of_spark(as_of) == rows_of_spark(want)
+
+
+def test_order_history_matches_sequential_sql(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    con = duck(data_dir)
+    sequential_load(con, SALES_STAGED_SQL, ["OrderID"], SALES_TARGET)
+    want = con.execute("""
+        SELECT OrderID, count(*), count(DISTINCT dg), min(batchid_in), max(batchid_in),
+               count(CASE WHEN batchid_out = 999999999 THEN 1 END)
+        FROM tgt WHERE OrderID IS NOT NULL GROUP BY OrderID""").fetchall()
+    got = rows_of_spark(S.sales_order_history(spark, data_dir))
+    assert got == Counter(tuple(_norm(v) for v in r) for r in want)
+
+
+def test_current_rows_equal_snapshot_tuples(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    current = S.sales_current_rows(spark, data_dir).filter(F.col("OrderID").isNotNull())
+    cols = ["Region", "Country", "ItemType", "SalesChannel", "OrderPriority", "OrderDate", "OrderID",
+            "ShipDate", "UnitsSold"]
+    snap = S.sales_current_snapshot(spark, data_dir).select(
+        "Region", "Country", "Item_Type", "Sales_Channel", "Order_Priority", "Order_Date", "Order_ID",
+        "Ship_Date", "Units_Sold")
+    assert set(rows_of_spark(current.select(*cols).distinct())) == set(rows_of_spark(snap.distinct()))
+
+
+def test_spec_batch_changes_match_sequential_sql(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    con = duck(data_dir)
+    sequential_load(con, SPEC_STAGED_SQL, ["id", "col1"], SPEC_COLS)
+    got = {r.batch_id: r for r in P.spec_batch_changes(spark, data_dir).collect()}
+    for (b,) in con.execute("SELECT DISTINCT batch_no FROM spec_batches").fetchall():
+        inserted, closed, open_after, keys = con.execute(f"""
+            SELECT count(CASE WHEN batchid_in = {b} THEN 1 END),
+                   count(CASE WHEN batchid_out = {b - 1} THEN 1 END),
+                   count(CASE WHEN batchid_in <= {b} AND batchid_out >= {b} THEN 1 END),
+                   count(DISTINCT CASE WHEN batchid_in <= {b} AND batchid_out >= {b} THEN (id, col1) END)
+            FROM tgt""").fetchone()
+        staged, quarantined = con.execute(f"""
+            SELECT count(CASE WHEN id IS NOT NULL AND col1 IS NOT NULL AND coalesce(length(col2), 0) <= 64
+                              AND coalesce(length(col3), 0) <= 64 THEN 1 END),
+                   count(CASE WHEN NOT (id IS NOT NULL AND col1 IS NOT NULL AND coalesce(length(col2), 0) <= 64
+                              AND coalesce(length(col3), 0) <= 64) THEN 1 END)
+            FROM spec_batches WHERE batch_no = {b}""").fetchone()
+        r = got[b]
+        assert (r.staged, r.quarantined, r.inserted, r.closed, r.open_after, r.open_keys_after) == (
+            staged, quarantined, inserted, closed, open_after, keys)
+
+
+def test_sales_quarantine_lists_over_long_lines(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    want = duck(data_dir).execute("""
+        SELECT count(*) FROM (SELECT DISTINCT * FROM sales_feed)
+        WHERE length(Region) > 128 OR length(Country) > 128 OR length(Item_Type) > 64
+           OR length(Sales_Channel) > 128 OR length(Order_Priority) > 128 OR length(Order_Date) > 128
+           OR length(Ship_Date) > 128""").fetchone()[0]
+    got = S.sales_quarantine(spark, data_dir)
+    assert got.count() == want
+    assert got.filter(F.col("reason") == "").count() == 0
+
+
+def test_sales_batch_changes_match_sequential_sql(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    con = duck(data_dir)
+    sequential_load(con, SALES_STAGED_SQL, ["OrderID"], SALES_TARGET)
+    got = {r.batch_id: r for r in S.sales_batch_changes(spark, data_dir).collect()}
+    for (b,) in con.execute("SELECT DISTINCT batch_id FROM stg").fetchall():
+        staged, inserted, closed, unchanged, open_after = con.execute(f"""
+            SELECT (SELECT count(*) FROM stg WHERE batch_id = {b}),
+                   count(CASE WHEN batchid_in = {b} THEN 1 END),
+                   count(CASE WHEN batchid_out = {b - 1} THEN 1 END),
+                   count(CASE WHEN batchid_in <= {b - 1} AND batchid_out >= {b}
+                              AND OrderID IN (SELECT OrderID FROM stg WHERE batch_id = {b}) THEN 1 END),
+                   count(CASE WHEN batchid_in <= {b} AND batchid_out >= {b} THEN 1 END)
+            FROM tgt""").fetchone()
+        r = got[b]
+        assert (r.staged, r.inserted, r.closed, r.unchanged, r.open_after) == (
+            staged, inserted, closed, unchanged, open_after), b
