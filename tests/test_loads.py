@@ -212,3 +212,10 @@ def test_sales_batch_changes_match_sequential_sql(spark, data_root):
         r = got[b]
         assert (r.staged, r.inserted, r.closed, r.unchanged, r.open_after) == (
             staged, inserted, closed, unchanged, open_after), b
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_quarantine_matches_sql(spark, data_root, folder):
+    from tests.oracle import assert_same
+    data_dir = os.path.join(data_root, folder)
+    assert_same(S.sales_quarantine(spark, data_dir), duck(data_dir), S.SALES_QUARANTINE_SQL)
