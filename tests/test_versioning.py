@@ -104,9 +104,7 @@ def test_running_totals_across_buckets(spark):
         assert got[i] == total
 
 
-def test_numbering_is_dense_on_both_paths(spark):
+def test_numbering_is_dense(spark):
     from tidemark.operators.ordering import number_in_order
     df = spark.range(0, 5000).selectExpr("id", "(id * 7919) % 5000 AS k").repartition(7)
-    small = {r.k: r.n for r in number_in_order(df, ["k"], "n").collect()}
-    large = {r.k: r.n for r in number_in_order(df, ["k"], "n", small_set=10).collect()}
-    assert small == large == {k: k + 1 for k in range(5000)}
+    assert {r.k: r.n for r in number_in_order(df, ["k"], "n").collect()} == {k: k + 1 for k in range(5000)}

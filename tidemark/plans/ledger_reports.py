@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import ledger as L
 from tidemark.sources.tables import read_table
+from tidemark.workspace import new_folder
 
 # Time at which the example batch operations open or finish batches.
 LEDGER_NOW = "2024-07-31 00:00:00"
@@ -21,9 +22,17 @@ SELECT tablename, max(batch_id) + 1 AS next_batch_id FROM batch_ledger GROUP BY
 """
 
 
-def begin_batch(spark: SparkSession, data_dir: str, now: str = LEDGER_NOW) -> DataFrame:
-    """Rows a load appends to open a new batch of every table in the ledger."""
-    return L.begin_batches(read_table(spark, data_dir, "batch_ledger"), now)
+def begin_batch(spark: SparkSession, data_dir: str, now: str = LEDGER_NOW, ledger: str | None = None) -> DataFrame:
+    """Open a new batch of every table: appends one row each to the stored ledger and returns them.
+
+    ``ledger`` is the folder of the stored ledger; a missing one is created from
+    the batches recorded so far.  Files written earlier are never touched.
+    """
+    ledger = ledger or new_folder(spark, "ledger")
+    read_table(spark, data_dir, "batch_ledger").write.mode("ignore").parquet(ledger)
+    opened = L.begin_batches(spark.read.parquet(ledger), now).checkpoint()
+    opened.write.mode("append").parquet(ledger)
+    return opened
 
 
 BEGIN_BATCH_SQL = """

@@ -21,6 +21,8 @@ from tidemark.sources.tables import read_table
 ANOMALY_Z = 3.5
 MIN_PEERS = 3
 _MAD_SCALE = 0.6745
+# Standard deviations per mean absolute deviation of normal values.
+_MEAN_AD_SCALE = 1.2533
 
 
 def job_format(job_name: Column) -> Column:
@@ -76,12 +78,15 @@ def detect_anomalous_runs(spark: SparkSession, data_dir: str, z_limit: float = A
         F.count(F.lit(1)).alias("peer_runs"),
         F.percentile_approx("value", 0.5, 10000).alias("peer_median"))
     spread = measures.join(medians, group, "left").groupBy(*group).agg(
-        F.percentile_approx(F.abs(F.col("value") - F.col("peer_median")), 0.5, 10000).alias("peer_mad"))
+        F.percentile_approx(F.abs(F.col("value") - F.col("peer_median")), 0.5, 10000).alias("peer_mad"),
+        F.avg(F.abs(F.col("value") - F.col("peer_median"))).alias("peer_mean_ad"))
+    # Where over half of the peers agree exactly, the mean deviation measures the spread.
+    scale = F.when(F.col("peer_mad") > 0, F.col("peer_mad") / _MAD_SCALE).otherwise(_MEAN_AD_SCALE * F.col("peer_mean_ad"))
     scored = (
         measures.join(medians, group, "left").join(spread, group, "left")
         .withColumn("robust_z", F.when(
-            (F.col("peer_runs") >= min_peers) & (F.col("peer_mad") > 0),
-            _MAD_SCALE * (F.col("value") - F.col("peer_median")) / F.col("peer_mad")))
+            (F.col("peer_runs") >= min_peers) & (scale > 0),
+            (F.col("value") - F.col("peer_median")) / scale))
     )
     flagged = F.coalesce(F.abs(F.col("robust_z")) > z_limit, F.lit(False))
     return scored.groupBy("workflow_run_id", "job_run_id", "job_name", "number_of_rows").agg(

@@ -25,11 +25,11 @@ def copy_sales_to_files(spark: SparkSession, data_dir: str, fmt: str = "csv",
 def write_partitioned(df: DataFrame, out: str, partition_by: list[str]) -> None:
     """Parquet with one folder per value of each partition column.
 
-    Folders are named ``<column>_part=<value>``; the column itself stays in
+    Folders are named ``<column>_part=_<value>``, which keeps empty text apart from NULL; the column itself stays in
     the data files so every value reads back exactly (a folder name cannot
     tell empty text from NULL).
     """
-    parts = [F.col(c).alias(c + PART_SUFFIX) for c in partition_by]
+    parts = [F.concat(F.lit("_"), F.col(c)).alias(c + PART_SUFFIX) for c in partition_by]
     writer = df.select("*", *parts).write
     if partition_by:
         writer = writer.partitionBy(*[c + PART_SUFFIX for c in partition_by])
