@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import is_valid_mdy
-from tidemark.plans import ledger_reports, landed_jobs, workloads
+from tidemark.plans import landed_jobs, ledger_reports, sales_load, workloads
 from tidemark.sources import landed as LF
 from tidemark.streaming import arrivals
 
@@ -83,3 +83,17 @@ def test_begin_batch_appends(spark, sf_small, tmp_path):
     second = {r.tablename: r.batch_id for r in ledger_reports.begin_batch(spark, sf_small, ledger=ledger).collect()}
     assert second == {table: number + 1 for table, number in first.items()}
     assert files.items() <= {p.name: p.stat().st_mtime for p in (tmp_path / "ledger").glob("*.parquet")}.items()
+
+
+def test_a_file_name_that_lands_again_loads_again(spark, sf_small, tmp_path):
+    feed = spark.read.parquet(f"{sf_small}/sales_feed.parquet")
+    name = feed.agg(F.min("file_name")).first()[0]
+    once = feed.where(F.col("file_name") == name)
+    again = once.withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 9 DAYS")).withColumn(
+        "Units_Sold", F.col("Units_Sold") + 1)
+    once.unionByName(again).write.parquet(f"{tmp_path}/sales_feed.parquet")
+    order = ["batchid_in", "batchid_out"]
+    want = sales_load.load_sales_versioned(spark, str(tmp_path), target=f"{tmp_path}/whole")
+    got = arrivals.load_sales_restart(spark, str(tmp_path), target=f"{tmp_path}/steps")
+    assert got.groupBy(order).count().orderBy(order).collect() == want.groupBy(order).count().orderBy(order).collect()
+    assert got.exceptAll(want.select(got.columns)).count() == 0
