@@ -24,6 +24,7 @@ from tidemark.llm.words import _BLANK, _LOWER, per_text, split_words
 from tidemark.sources.tables import read_table
 
 DEPTH = 5
+SLICE_ROWS = 2000  # texts worked on at a time, which bounds a task's arrays
 START, END = 0x09, 0x0A  # white space never occurs inside the normalised text, so these are free
 
 
@@ -144,8 +145,9 @@ def train_tree(docs: DataFrame, least_share: float = 5e-6, divergence: float = 0
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            stream, _, predicted = symbol_stream(batch.column(0))
-            held.append(gram_counts(stream, predicted))
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                stream, _, predicted = symbol_stream(batch.column(0).slice(at, SLICE_ROWS))
+                held.append(gram_counts(stream, predicted))
         if held:
             grams, counts = (np.concatenate(part) for part in zip(*held))
             order = np.argsort(grams, kind="stable")
@@ -173,7 +175,8 @@ def tree_score(text: str, tree: SuffixTree) -> Column:
     """log10 probability of a text column (NULL: empty)."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(tree.scores(texts))
+        parts = [tree.scores(texts.slice(at, SLICE_ROWS)) for at in range(0, len(texts), SLICE_ROWS)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(text)
 
