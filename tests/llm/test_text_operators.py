@@ -158,17 +158,41 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.train_toxicity(frame, labels.limit(0)).score(frame).agg(F.max("score")).first()[0] == 0
 
 
-def test_suffix_tree_is_a_distribution():
-    stream, _, predicted = suffix_tree.symbol_stream(pa.array(["ab ab  abc", None, "B a"] * 50))
-    grams, counts = suffix_tree.gram_counts(stream, predicted)
-    levels = [grams >> 8 * (suffix_tree.DEPTH - d) for d in range(suffix_tree.DEPTH + 1)]
-    tree = suffix_tree.build_tree(levels, [counts.astype(float)] * len(levels), 0.0, 4.0)
-    share = np.bincount(tree.symbols, minlength=tree.move.shape[1])
-    assert np.allclose((10.0 ** tree.logs * share).sum(1), 1, atol=1e-4)
-    long = pa.array(["ab " * 3000, "", None, "AB  ab "])
-    scores = tree.scores(long)
-    assert np.allclose(scores, np.concatenate([tree.scores(long[i:i + 1]) for i in range(4)]), rtol=1e-5)
-    assert scores[1] == scores[2] and np.isclose(scores[3], tree.scores(pa.array(["ab ab"]))[0])
+def test_suffix_tree_is_a_distribution(spark):
+    frame = docs(spark, ["a b c", "A b  c", "a b d", "x b e", "x b e", None, "b"] * 3 + ["rare b c"])
+    counts = suffix_tree.materialize(suffix_tree.word_counts(frame), "words")
+    tree = suffix_tree.train_tree(frame, counts, divergence=0.0)
+    assert len(tree.levels) == suffix_tree.DEPTH
+    known = [r.word.decode() for r in counts.collect() if r.word != b"\n"]
+
+    def chance(before):
+        """Probabilities of every known word, an unknown one and the end after the words ``before``."""
+        texts = [*[" ".join([*before, w]) for w in [*known, "unseen"]], " ".join(before)]
+        stream, starts = tree.codes(split_words(pa.array(texts), lower=True))
+        gain = tree.walk(stream, starts)[0]
+        n = {r.word.decode(): r.n for r in counts.collect()}
+        root = [(n.get(w, 0) + 1) / (tree.total + tree.distinct + 1) for w in [*known, "unseen", "\n"]]
+        return dict(zip([*known, "unseen", "\n"], root * 10.0 ** gain[starts[:-1] + len(before)]))
+
+    for before in [], ["a"], ["b"], ["a", "b"], ["x", "b"], ["rare", "b"], ["unseen"], ["x", "b", "e"]:
+        assert np.isclose(sum(chance(before).values()), 1), before
+    assert chance(["a", "b"])["c"] > chance(["b"])["c"] > chance(["x", "b"])["c"]
+    assert chance(["rare", "b"])["c"] == chance(["unseen", "b"])["c"]
+
+
+def test_suffix_tree_beats_its_root_on_held_out_texts(spark):
+    rng = np.random.default_rng(1)
+    follow = rng.integers(0, 200, (200, 3))  # made-up language: each word has three successors
+    def text():
+        words = [int(rng.integers(200))]
+        while len(words) < 60:
+            words.append(int(follow[words[-1], rng.integers(3)]))
+        return " ".join(f"w{w}" for w in words)
+    frame = docs(spark, [text() for _ in range(300)])
+    training = frame.where("doc_id < 250")
+    counts = suffix_tree.materialize(suffix_tree.word_counts(training), "words")
+    rows = suffix_tree.text_scores(frame, counts, suffix_tree.train_tree(training, counts)).where("doc_id >= 250").collect()
+    assert len(rows) == 50 and all(r.score > r.base_score + 30 for r in rows)
 
 
 def test_split_words_like_bytes_split():
@@ -178,14 +202,24 @@ def test_split_words_like_bytes_split():
     assert got == [(t or "").encode().lower().split() for t in ODD]
 
 
-def test_unigram_scores(spark):
+@pytest.mark.parametrize("least_share", [1e-6, 0.2])
+def test_root_scores(spark, least_share):
     frame = docs(spark, ODD + ["one one three"])
-    counts = suffix_tree.materialize(suffix_tree.word_counts(frame.where("doc_id < 6")), "words")
-    got = {r.doc_id: r for r in suffix_tree.unigram_scores(frame, counts, common_share=0.2).collect()}
+    training = frame.where("doc_id < 6")
+    counts = suffix_tree.materialize(suffix_tree.word_counts(training), "words")
+    got = {r.doc_id: r for r in suffix_tree.text_scores(frame, counts, suffix_tree.train_tree(training, counts, least_share)).collect()}
     seen = [w for t in ODD[:6] for w in [*(t or "").lower().split(), "\n"]]
     last = ["one", "one", "three", "\n"]
     want = sum(np.log10((seen.count(w) + 1) / (len(seen) + len(set(seen)) + 1)) for w in last)
     assert np.isclose(got[7].base_score, want) and (got[7].n_tokens, got[7].n_known) == (4, 3)
+    assert got[0].score == got[1].score == got[2].score < 0
+
+
+def test_tree_without_training_texts(spark):
+    frame = docs(spark, ODD)
+    counts = suffix_tree.materialize(suffix_tree.word_counts(frame.limit(0)), "words")
+    rows = suffix_tree.text_scores(frame, counts, suffix_tree.train_tree(frame.limit(0), counts)).collect()
+    assert len(rows) == len(ODD) and all(r.score == r.base_score == 0 and r.n_known == 0 for r in rows)
 
 
 # ---------------------------------------------------------------- pages

@@ -1,184 +1,165 @@
-"""Language-model scores from a probabilistic suffix tree over characters.
-
-The tree holds every context of up to five bytes that makes up a set share of
-the corpus, so its size is bounded by that share and not by the corpus.  A
-context keeps its own next-byte distribution where that diverges from its
-parent's (the context without its oldest byte); distributions are smoothed with
-the parent's.  Scoring walks the contexts as states of an automaton: the state
-is always the longest suffix of the text so far that the tree holds.
+"""Language-model scores from a probabilistic suffix tree over words.
+
+The root of the tree is the add-one unigram distribution of all words.  Below it
+stand contexts of one to ``DEPTH`` words.  The tree grows a level at a time: a
+sequence is counted only if its parts were frequent one level up.  A context
+keeps its own next-word distribution, smoothed with that of its parent (the
+context without its oldest word), where the two diverge; otherwise it speaks for
+its parent.  Each word is predicted from the longest context the tree holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import fold, materialize, text_buffer
-from tidemark.llm.words import _BLANK, _LOWER, per_text, split_words
+from tidemark.llm.storage import fold, materialize
+from tidemark.llm.words import Words, per_text, split_words
 from tidemark.sources.tables import read_table
 
-DEPTH = 5
+DEPTH = 3
 SLICE_ROWS = 2000  # texts worked on at a time, which bounds a task's arrays
-START, END = 0x09, 0x0A  # white space never occurs inside the normalised text, so these are free
+END = b"\n"  # the word that ends every text; white space never occurs in others
+WORD_BITS = 21
+NONE, START = -1, 0  # codes of a word outside the tree and of the place before a text; words follow from 1
 
 
-def symbol_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as one byte stream, where each text's part begins, and which bytes are predicted.
+@dataclass(frozen=True)
+class Level:
+    """Frequent sequences (context, word) of one length, in order, and what they add to the root's log10 probability.
 
-    A text becomes ``DEPTH`` start marks, its words in lower case with single spaces, and an end mark.
+    ``backoff`` is what a context of this level adds to the next shorter one for any other word.
     """
-    data, offsets = text_buffer(texts)
-    blank = _BLANK[data]
-    keep = ~blank
-    keep[1:] |= blank[1:] & ~blank[:-1]  # the first blank of a run stands for the run
-    inner = offsets[:-1][offsets[:-1] < len(data)]
-    keep[inner] = ~blank[inner]
-    ends = offsets[1:][np.diff(offsets) > 0] - 1
-    runs = np.flatnonzero(keep & blank)
-    following = np.searchsorted(np.flatnonzero(~blank), runs)
-    solid = np.append(np.flatnonzero(~blank), len(data))
-    text_end = offsets[np.searchsorted(offsets, runs, "right")]
-    keep[runs[solid[following] >= text_end]] = False  # a run at the end of a text
-    kept = np.append(0, np.cumsum(keep))[offsets]
-    sizes = np.diff(kept) + DEPTH + 1
-    starts = np.append(0, np.cumsum(sizes))
-    stream = np.full(starts[-1], START, np.uint8)
-    text = np.repeat(np.arange(len(sizes)), np.diff(kept))
-    normal = _LOWER[data[keep]]
-    stream[np.arange(len(normal)) - kept[text] + starts[text] + DEPTH] = np.where(_BLANK[normal], 0x20, normal)
-    stream[starts[1:] - 1] = END
-    return stream, starts, stream != START
-
-
-def gram_counts(stream: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (next byte, context newest to oldest) packed into integers, and their counts."""
-    if not predicted.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams = stream[DEPTH:].astype(np.int64)
-    for back in range(1, DEPTH + 1):
-        grams <<= 8
-        grams |= stream[DEPTH - back:-back]
-    grams = np.sort(grams[predicted[DEPTH:]])
-    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-    return grams[first], np.diff(np.append(first, len(grams)))
+    grams: np.ndarray
+    gains: np.ndarray
+    backoff: np.ndarray
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Automaton over the tree's contexts: next state and log10 probability by state and symbol."""
-    symbols: np.ndarray  # byte -> symbol
-    move: np.ndarray
-    logs: np.ndarray
-
-    def scores(self, texts: pa.Array, lane: int = 1024) -> np.ndarray:
-        """log10 probability of each whole text, its end included."""
-        stream, starts, predicted = symbol_stream(texts)
-        lanes = -(-len(stream) // lane)
-        padded = np.full(DEPTH + lanes * lane, START, np.uint8)
-        padded[DEPTH:DEPTH + len(stream)] = stream
-        codes, width = self.symbols[padded], self.move.shape[1]
-        logs = np.empty((lane, lanes), np.float32)
-        state = np.zeros(lanes, np.int32)
-        # After DEPTH symbols the state no longer depends on where a lane began.
-        for t in range(-DEPTH, lane):
-            at = state * width + codes[DEPTH + t::lane][:lanes]
-            if t >= 0:
-                logs[t] = self.logs.ravel().take(at)
-            state = self.move.ravel().take(at)
-        flat = logs.T.reshape(-1)[:len(stream)] * predicted
-        return np.add.reduceat(flat.astype(np.float64), starts[:-1]) if len(texts) else np.zeros(0)
-
-
-def build_tree(grams: list[np.ndarray], counts: list[np.ndarray], divergence: float, weight: float) -> SuffixTree:
-    """Tree from the (next, context) counts of frequent contexts of each length 0, 1, ...
-
-    ``divergence`` is the least Kullback-Leibler divergence (nats) from the parent for which a
-    context keeps its own distribution; ``weight`` is how many observations the parent's counts for.
-    """
-    seen = np.zeros(256)
-    np.add.at(seen, grams[0], counts[0])
-    common = np.union1d(np.flatnonzero(seen >= max(1, seen.sum() * 1e-6)), [START, END])
-    symbols = np.full(256, len(common), np.int64)
-    symbols[common] = np.arange(len(common))
-    width = len(common) + 1
-    share = np.bincount(symbols, minlength=width)  # bytes that share a symbol are equally likely
-    root = np.bincount(symbols, seen + 1, minlength=width)
-    root = root / root.sum()
-    contexts, tables, offsets = [np.zeros(1, np.int64)], [root[None]], [0, 1]
-    for d in range(1, len(grams)):
-        own, place = np.unique(grams[d] & ((1 << 8 * d) - 1), return_inverse=True)
-        table = np.zeros((len(own), width))
-        np.add.at(table, (place, symbols[grams[d] >> 8 * d]), counts[d])
-        parent = tables[-1][np.searchsorted(contexts[-1], own >> 8)]
-        table = (table + weight * parent) / (table.sum(1, keepdims=True) + weight)
-        differs = (table * np.log(table / parent)).sum(1) >= divergence
-        tables.append(np.where(differs[:, None], table, parent))
-        contexts.append(own)
-        offsets.append(offsets[-1] + len(own))
-    # The state after a symbol: the longest held context that the old context and the symbol end with.
-    move = np.zeros((offsets[-1], width), np.int32)
-    newest = np.append(common, 0)
-    for d, held in enumerate(contexts):
-        for k in range(1, min(d + 1, len(contexts) - 1) + 1):
-            longer = (newest << 8 * (k - 1)) | (held >> 8 * (d - k + 1))[:, None]
-            at = np.minimum(np.searchsorted(contexts[k], longer), max(len(contexts[k]) - 1, 0))
-            if len(contexts[k]):
-                found = contexts[k][at] == longer
-                found[:, -1] = False
-                rows = move[offsets[d]:offsets[d + 1]]
-                rows[found] = (offsets[k] + at)[found]
-    return SuffixTree(symbols, move, np.log10(np.concatenate(tables) / share).astype(np.float32))
-
-
-def train_tree(docs: DataFrame, least_share: float = 5e-6, divergence: float = 0.002, weight: float = 8.0) -> SuffixTree:
-    """Tree of all contexts that precede at least ``least_share`` of the characters of ``docs`` (text).
-
-    Counts cover every character of every row.  There are at most 1 / least_share contexts of
-    each length, which bounds what reaches the driver and the tasks.
+    """``words`` have the codes 1, 2, ... and the root probabilities ``root``; level d holds contexts of d + 1 words."""
+    words: pa.LargeBinaryArray
+    counts: np.ndarray
+    total: int
+    distinct: int
+    levels: list[Level] = field(default_factory=list)
+
+    @property
+    def root(self) -> np.ndarray:
+        return np.append(1.0, (self.counts + 1) / (self.total + self.distinct + 1))
+
+    def codes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of all words and ends of a batch in one row, and where each text begins."""
+        names = pa.concat_arrays([words.distinct, pa.array([END], pa.large_binary())])
+        known = pc.fill_null(pc.index_in(names, self.words), NONE - 1).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        texts = len(words.first) - 1
+        stream = np.full(len(words.codes) + texts, known[-1])
+        stream[np.arange(len(words.codes)) + np.repeat(np.arange(texts), np.diff(words.first))] = known[words.codes]
+        return stream, words.first + np.arange(texts + 1)
+
+    def walk(self, stream: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per word: its log10 gain over the root, its longest sequence at the last level and the context for one more."""
+        gain, found = np.zeros(len(stream)), stream
+        context = _before(found, starts, START)
+        for level in self.levels:
+            wanted = _pack(context, stream)
+            at = np.minimum(np.searchsorted(level.grams, wanted), len(level.grams) - 1)
+            hit = level.grams[at] == wanted
+            gain += np.where(context >= 0, level.backoff[context], 0.0)
+            gain[hit] = level.gains[at[hit]]
+            found = np.where(hit, at, NONE)
+            context = _before(found, starts, NONE)
+        return gain, found, context
+
+    def grown(self, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, suffixes: np.ndarray,
+              divergence: float) -> SuffixTree:
+        """This tree with one more level of sorted ``grams``.
+
+        ``totals`` says how often each context occurs and ``suffixes`` which sequence of the last
+        level (at first: which word) each of ``grams`` ends with.  A context diverges if the
+        Kullback-Leibler divergence from its parent is at least ``divergence`` nats.
+        """
+        context, word = grams >> WORD_BITS, grams & ((1 << WORD_BITS) - 1)
+        shorter = self.levels[-1].gains[suffixes] if self.levels else np.zeros(len(grams))
+        parent = self.root[word] * 10.0 ** shorter
+        add = lambda values: np.bincount(context, values, minlength=len(totals))
+        held = add(counts)
+        # The parent stands for the uses of rare words and, once for each word held, for unseen ones.
+        rest = np.maximum(totals - held, 0) + add(np.ones(len(grams)))
+        scale, empty = np.maximum(held + rest, 1), held == 0
+        own = (counts + rest[context] * parent) / scale[context]
+        left = np.where(empty, 1.0, rest / scale)
+        apart = add(own * np.log(own / parent)) + left * np.maximum(1 - add(parent), 0) * np.log(left)
+        keeps = (apart >= divergence) & ~empty
+        gains = np.where(keeps[context], shorter + np.log10(own / parent), shorter)
+        level = Level(grams, gains, np.where(keeps, np.log10(left), 0.0))
+        return SuffixTree(self.words, self.counts, self.total, self.distinct, [*self.levels, level])
+
+
+def _before(values: np.ndarray, starts: np.ndarray, first: int) -> np.ndarray:
+    """The value before each one, ``first`` where a text begins."""
+    shifted = np.empty_like(values)
+    shifted[1:] = values[:-1]
+    shifted[starts[:-1]] = first
+    return shifted
+
+
+def _pack(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return np.where((context >= 0) & (word > 0), (context << WORD_BITS) | word, NONE)
+
+
+def gram_counts(tree: SuffixTree, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sequences that could stand one level below the tree, and their counts."""
+    stream, starts = tree.codes(split_words(texts, lower=True))
+    _, found, context = tree.walk(stream, starts)
+    grams = _pack(context, stream)
+    return np.unique(grams[(grams >= 0) & (found >= 0)], return_counts=True)
+
+
+def add_level(tree: SuffixTree, grams: np.ndarray, counts: np.ndarray, last: dict, divergence: float) -> tuple[SuffixTree, dict]:
+    """The tree with ``grams`` below it; ``last`` carries counts and suffixes of the level above."""
+    order = np.argsort(grams)
+    grams, counts = grams[order], counts[order].astype(float)
+    context, word = grams >> WORD_BITS, grams & ((1 << WORD_BITS) - 1)
+    suffixes = np.searchsorted(tree.levels[-1].grams, _pack(last["suffixes"][context], word)) if tree.levels else word
+    return tree.grown(grams, counts, last["counts"], suffixes, divergence), {"counts": counts, "suffixes": suffixes}
+
+
+def train_tree(docs: DataFrame, counts: DataFrame, least_share: float = 2e-6, divergence: float = 0.01) -> SuffixTree:
+    """Tree of the word sequences of ``docs`` (text) that make up ``least_share`` of all words, and occur twice.
+
+    ``counts`` is the written table (word, n) of the same texts.  Every word of every row is
+    counted.  A level holds at most 1 / least_share sequences, which bounds what reaches the driver
+    and the tasks; without any text the tree is its root.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                stream, _, predicted = symbol_stream(batch.column(0).slice(at, SLICE_ROWS))
-                held.append(gram_counts(stream, predicted))
-        if held:
-            grams, counts = (np.concatenate(part) for part in zip(*held))
-            order = np.argsort(grams, kind="stable")
-            grams, counts = grams[order], counts[order]
-            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else grams
-            sums = np.add.reduceat(counts, first) if len(grams) else counts
-            for at in range(0, len(first), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(grams[first[part]]), pa.array(sums[part])], ["gram", "n"])
-
-    grams = materialize(docs.select("text").mapInArrow(count, "gram long, n long")
-                        .groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    by_length = grams.select("n", F.posexplode(F.array(*[F.shiftright("gram", 8 * (DEPTH - d)) for d in range(DEPTH + 1)]))
-                             .alias("d", "gram")).groupBy("d", "gram").agg(F.sum("n").alias("n"))
-    context = F.col("gram").bitwiseAND(F.element_at(F.array(*[F.lit((1 << 8 * d) - 1) for d in range(DEPTH + 1)]), F.col("d") + 1))
-    by_length = materialize(by_length.withColumn("context", context), "contexts")
-    frequent = by_length.groupBy("d", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(1, total * least_share))
-    rows = by_length.join(frequent, ["d", "context"]).select("d", "gram", "n").toPandas()
-    parts = [rows[rows["d"] == d] for d in range(DEPTH + 1)]
-    return build_tree([p["gram"].to_numpy(np.int64) for p in parts], [p["n"].to_numpy(np.float64) for p in parts], divergence, weight)
-
-
-def tree_score(text: str, tree: SuffixTree) -> Column:
-    """log10 probability of a text column (NULL: empty)."""
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        parts = [tree.scores(texts.slice(at, SLICE_ROWS)) for at in range(0, len(texts), SLICE_ROWS)]
-        return pa.array(np.concatenate([np.zeros(0), *parts]))
-
-    return score(text)
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    least = max(2, totals["n"] * least_share)
+    common = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow()
+    tree = SuffixTree(pa.concat_arrays([pa.array([], pa.large_binary()), *[c.cast(pa.large_binary()) for c in common["word"].chunks]]),
+                      common["n"].to_numpy().astype(np.int64), totals["n"], totals["v"])
+    ends = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    last = {"counts": np.append(ends, tree.counts).astype(float), "suffixes": None}
+    for _ in range(DEPTH):
+        def count(batches: Iterator[pa.RecordBatch], tree: SuffixTree = tree) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, SLICE_ROWS):
+                    grams, n = gram_counts(tree, batch.column(0).slice(at, SLICE_ROWS))
+                    for part in range(0, len(grams), 100_000):
+                        yield pa.RecordBatch.from_arrays([pa.array(grams[part:part + 100_000]), pa.array(n[part:part + 100_000])],
+                                                         ["gram", "n"])
+
+        found = (docs.select("text").mapInArrow(count, "gram long, n long")
+                 .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
+        if not found.num_rows:
+            break
+        tree, last = add_level(tree, found["gram"].to_numpy().astype(np.int64), found["n"].to_numpy(), last, divergence)
+    return tree
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -188,42 +169,39 @@ def word_counts(docs: DataFrame) -> DataFrame:
             words = split_words(batch.column(0), lower=True)
             n = np.bincount(words.codes, minlength=len(words.distinct))
             yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([words.distinct, pa.array([b"\n"], pa.large_binary())]).cast(pa.binary()),
+                [pa.concat_arrays([words.distinct, pa.array([END], pa.large_binary())]).cast(pa.binary()),
                  pa.array(np.append(n, batch.num_rows))], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def unigram_scores(docs: DataFrame, counts: DataFrame, common_share: float = 1e-5) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_tokens, n_known and the add-one unigram log10 probability.
+def text_scores(docs: DataFrame, counts: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): n_tokens, n_known, train_tokens, base_score and score.
 
-    ``counts`` is a written table (word, n).  Words that make up ``common_share`` of it or more, at
-    most 1 / common_share of them, are looked up in place; only uses of rarer words are shuffled.
+    ``base_score`` is the log10 probability at the tree's root, ``score`` that of the whole tree.
+    NULL texts are empty: they consist of their end.  ``doc_id`` has to tell the rows apart.
+    Words of the tree are looked up in place; only uses of rarer words are shuffled, to their ``counts``.
     """
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    common = counts.where(F.col("n") >= max(1, totals["n"] * common_share)).toPandas()
-    names, numbers = common["word"].map(bytes).tolist(), common["n"].to_numpy(np.int64)
-    end = int(numbers[names.index(b"\n")]) if b"\n" in names else (counts.where(F.col("word") == F.lit(b"\n")).agg(F.sum("n")).first()[0] or 0)
-    base = float(np.log10(totals["n"] + totals["v"] + 1))
-
-    def look_up(words: pa.Array) -> np.ndarray:
-        return pc.fill_null(pc.index_in(words, pa.array(names, pa.large_binary())), -1).to_numpy(zero_copy_only=False)
+    unseen = float(-np.log10(tree.total + tree.distinct + 1))
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs, hits = np.append(np.log10(numbers + 1.0), 0), np.append(np.ones(len(numbers), np.int64), 0)
+        logs = np.append(np.log10(tree.root), unseen)  # the last stands for NONE
+        logs[START] = unseen
         for batch in batches:
-            words = split_words(batch.column(1), lower=True)
-            at = look_up(words.distinct)[words.codes]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(words.first) + 1), pa.array(per_text(hits[at], words.first) + (end > 0)),
-                 pa.array(per_text(logs[at], words.first) + np.log10(end + 1))], ["doc_id", "n_tokens", "hits", "logs"])
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                stream, starts = tree.codes(split_words(part.column(1), lower=True))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(np.diff(starts)), pa.array(per_text((stream > 0).astype(np.int64), starts)),
+                     pa.array(per_text(logs[stream], starts)), pa.array(per_text(tree.walk(stream, starts)[0], starts))],
+                    ["doc_id", "n_tokens", "hits", "logs", "gain"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = split_words(batch.column(1), lower=True)
             text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            pick = (look_up(words.distinct) < 0)[words.codes]
-            pairs, uses = np.unique(text[pick] * max(len(words.distinct), 1) + words.codes[pick], return_counts=True)
+            pick = pc.is_in(words.distinct, tree.words).to_numpy(zero_copy_only=False)[words.codes]
+            pairs, uses = np.unique(text[~pick] * max(len(words.distinct), 1) + words.codes[~pick], return_counts=True)
             text, code = np.divmod(pairs, max(len(words.distinct), 1))
             for at in range(0, len(pairs), 100_000):
                 part = slice(at, at + 100_000)
@@ -231,20 +209,20 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, common_share: float = 1e-
                     [batch.column(0).take(pa.array(text[part])), words.distinct.take(pa.array(code[part])).cast(pa.binary()),
                      pa.array(uses[part])], ["doc_id", "word", "uses"])
 
-    rows = docs.select("doc_id", F.col("text"))
+    rows = docs.select("doc_id", "text")
     found = rows.mapInArrow(rare, "doc_id long, word binary, uses long").join(counts, "word").groupBy("doc_id").agg(
         F.sum("uses").alias("more_hits"), F.sum(F.col("uses") * F.log10(F.col("n") + 1)).alias("more_logs"))
-    return rows.mapInArrow(known, "doc_id long, n_tokens long, hits long, logs double").join(found, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"), F.lit(totals["n"]).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * base).alias("base_score"))
+    base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
+    return rows.mapInArrow(known, "doc_id long, n_tokens long, hits long, logs double, gain double").join(found, "doc_id", "left").select(
+        "doc_id", "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
+        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
 
 
 def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and unigram scores of every document; a seventh of them, marked held_out, is kept from training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     training = docs.where(fold("doc_id", 7) != 2)
-    tree = train_tree(training)
-    base = unigram_scores(docs, materialize(word_counts(training), "words"))
-    scored = docs.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), tree_score("text", tree).alias("score"))
-    return scored.join(base, "doc_id").select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    counts = materialize(word_counts(training), "words")
+    scores = text_scores(docs, counts, train_tree(training, counts))
+    return scores.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"),
+                         "n_tokens", "n_known", "train_tokens", "base_score", "score")
