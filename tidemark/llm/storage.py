@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,3 +31,20 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def text_ranges(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of parts with about ``size`` bytes of text (or one text), which bounds a task's arrays."""
+    _, offsets = text_buffer(texts)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        yield at, end - at
+        at = end
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in the parts of ``text_ranges``."""
+    for batch in batches:
+        for at, rows in text_ranges(batch.column(column), size):
+            yield batch.slice(at, rows)

@@ -19,12 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import fold, materialize
+from tidemark.llm.storage import fold, materialize, text_slices
 from tidemark.llm.words import Words, per_text, split_words
 from tidemark.sources.tables import read_table
 
 DEPTH = 3
-SLICE_ROWS = 2000  # texts worked on at a time, which bounds a task's arrays
 END = b"\n"  # the word that ends every text; white space never occurs in others
 WORD_BITS = 21
 NONE, START = -1, 0  # codes of a word outside the tree and of the place before a text; words follow from 1
@@ -147,12 +146,10 @@ def train_tree(docs: DataFrame, counts: DataFrame, least_share: float = 2e-6, di
     last = {"counts": np.append(ends, tree.counts).astype(float), "suffixes": None}
     for _ in range(DEPTH):
         def count(batches: Iterator[pa.RecordBatch], tree: SuffixTree = tree) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, SLICE_ROWS):
-                    grams, n = gram_counts(tree, batch.column(0).slice(at, SLICE_ROWS))
-                    for part in range(0, len(grams), 100_000):
-                        yield pa.RecordBatch.from_arrays([pa.array(grams[part:part + 100_000]), pa.array(n[part:part + 100_000])],
-                                                         ["gram", "n"])
+            for batch in text_slices(batches):
+                grams, n = gram_counts(tree, batch.column(0))
+                for at in range(0, len(grams), 100_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(grams[at:at + 100_000]), pa.array(n[at:at + 100_000])], ["gram", "n"])
 
         found = (docs.select("text").mapInArrow(count, "gram long, n long")
                  .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
@@ -165,7 +162,7 @@ def train_tree(docs: DataFrame, counts: DataFrame, least_share: float = 2e-6, di
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts of ``docs``; every text adds one end mark, the word ``\\n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             words = split_words(batch.column(0), lower=True)
             n = np.bincount(words.codes, minlength=len(words.distinct))
             yield pa.RecordBatch.from_arrays(
@@ -187,17 +184,15 @@ def text_scores(docs: DataFrame, counts: DataFrame, tree: SuffixTree) -> DataFra
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = np.append(np.log10(tree.root), unseen)  # the last stands for NONE
         logs[START] = unseen
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                stream, starts = tree.codes(split_words(part.column(1), lower=True))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(starts)), pa.array(per_text((stream > 0).astype(np.int64), starts)),
-                     pa.array(per_text(logs[stream], starts)), pa.array(per_text(tree.walk(stream, starts)[0], starts))],
-                    ["doc_id", "n_tokens", "hits", "logs", "gain"])
+        for batch in text_slices(batches):
+            stream, starts = tree.codes(split_words(batch.column(1), lower=True))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(starts)), pa.array(per_text((stream > 0).astype(np.int64), starts)),
+                 pa.array(per_text(logs[stream], starts)), pa.array(per_text(tree.walk(stream, starts)[0], starts))],
+                ["doc_id", "n_tokens", "hits", "logs", "gain"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             words = split_words(batch.column(1), lower=True)
             text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
             pick = pc.is_in(words.distinct, tree.words).to_numpy(zero_copy_only=False)[words.codes]

@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import fold, materialize
+from tidemark.llm.storage import fold, materialize, text_ranges
 from tidemark.llm.words import per_text, split_words
 from tidemark.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def features(text: str, stems: list[str]) -> Column:
     """Vector column with the features of a text column."""
     @F.arrow_udf("array<double>")
     def values(texts: pa.Array) -> pa.Array:
-        rows = text_features(texts, stems)
+        rows = np.concatenate([np.zeros((0, len(FEATURES))), *[text_features(texts.slice(*part), stems) for part in text_ranges(texts)]])
         return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1]), pa.int32()),
                                         pa.array(rows.reshape(-1)))
 
