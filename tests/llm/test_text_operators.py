@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import langid, mixing, packing, reply_trees, simhash, suffix_tree, tokens, toxicity, wrappers
 from tidemark.llm.components import components
+from tidemark.llm.storage import text_slices
 from tidemark.llm.words import split_words
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
@@ -202,6 +203,13 @@ def test_split_words_like_bytes_split():
     assert got == [(t or "").encode().lower().split() for t in ODD]
 
 
+@pytest.mark.parametrize("size", [1, 4, 100_000])
+def test_text_slices_keep_every_row(size):
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(ODD))), pa.array(ODD)], ["doc_id", "text"])
+    parts = list(text_slices([batch, batch.slice(2), batch.slice(0, 0)], size=size))
+    assert sum((p["doc_id"].to_pylist() for p in parts), []) == [*range(len(ODD)), *range(2, len(ODD))]
+
+
 @pytest.mark.parametrize("least_share", [1e-6, 0.2])
 def test_root_scores(spark, least_share):
     frame = docs(spark, ODD + ["one one three"])
