@@ -163,22 +163,36 @@ def test_suffix_tree_is_a_distribution(spark):
     frame = docs(spark, ["a b c", "A b  c", "a b d", "x b e", "x b e", None, "b"] * 3 + ["rare b c"])
     counts = suffix_tree.materialize(suffix_tree.word_counts(frame), "words")
     tree = suffix_tree.train_tree(frame, counts, divergence=0.0)
-    assert len(tree.levels) == suffix_tree.DEPTH
-    known = [r.word.decode() for r in counts.collect() if r.word != b"\n"]
+    held = {r.code: r for r in tree.sequences.collect()}
+    longest, before, _ = suffix_tree.text_sequences(pa.array(["a b c"]))
+    assert longest[suffix_tree.DEPTH][before == suffix_tree.DEPTH][0] in held
+    n = {r.word.decode(): r.n for r in counts.collect()}
+    known = [w for w in n if w != "\n"]
 
     def chance(before):
         """Probabilities of every known word, an unknown one and the end after the words ``before``."""
-        texts = [*[" ".join([*before, w]) for w in [*known, "unseen"]], " ".join(before)]
-        stream, starts = tree.codes(split_words(pa.array(texts), lower=True))
-        gain = tree.walk(stream, starts)[0]
-        n = {r.word.decode(): r.n for r in counts.collect()}
-        root = [(n.get(w, 0) + 1) / (tree.total + tree.distinct + 1) for w in [*known, "unseen", "\n"]]
-        return dict(zip([*known, "unseen", "\n"], root * 10.0 ** gain[starts[:-1] + len(before)]))
+        found = {}
+        for word in [*known, "unseen", "\n"]:
+            codes, places, _ = suffix_tree.text_sequences(pa.array([" ".join([*before, word])]))
+            at = len(before) + 1
+            gain = sum(held[c[at]].gain for k, c in enumerate(codes) if places[at] >= k and c[at] in held)
+            gain += sum(held[c[at - 1]].backoff for k, c in enumerate(codes[:-1]) if places[at - 1] >= k and c[at - 1] in held)
+            found[word] = (n.get(word, 0) + 1) / (tree.total + tree.distinct + 1) * 10.0 ** gain
+        return found
 
     for before in [], ["a"], ["b"], ["a", "b"], ["x", "b"], ["rare", "b"], ["unseen"], ["x", "b", "e"]:
         assert np.isclose(sum(chance(before).values()), 1), before
     assert chance(["a", "b"])["c"] > chance(["b"])["c"] > chance(["x", "b"])["c"]
-    assert chance(["rare", "b"])["c"] == chance(["unseen", "b"])["c"]
+    assert np.isclose(chance(["rare", "b"])["c"], chance(["unseen", "b"])["c"])
+
+
+def test_suffix_tree_keeps_rare_sequences_of_a_large_corpus(spark):
+    filler = " ".join(f"w{i % 1000}" for i in range(100_000))
+    frame = docs(spark, [filler] * 20 + ["w1 w700 w3"] * 3)  # 3 uses among two million words
+    counts = suffix_tree.materialize(suffix_tree.word_counts(frame), "words")
+    held = {r.code: r.n for r in suffix_tree.train_tree(frame, counts).sequences.collect()}
+    codes, _, _ = suffix_tree.text_sequences(pa.array(["w1 w700 w3"]))
+    assert [held.get(codes[k][3]) for k in (1, 2, 3)] == [3, 3, 3]
 
 
 def test_suffix_tree_beats_its_root_on_held_out_texts(spark):
@@ -192,7 +206,7 @@ def test_suffix_tree_beats_its_root_on_held_out_texts(spark):
     frame = docs(spark, [text() for _ in range(300)])
     training = frame.where("doc_id < 250")
     counts = suffix_tree.materialize(suffix_tree.word_counts(training), "words")
-    rows = suffix_tree.text_scores(frame, counts, suffix_tree.train_tree(training, counts)).where("doc_id >= 250").collect()
+    rows = suffix_tree.text_scores(frame, suffix_tree.train_tree(training, counts)).where("doc_id >= 250").collect()
     assert len(rows) == 50 and all(r.score > r.base_score + 30 for r in rows)
 
 
@@ -210,12 +224,12 @@ def test_text_slices_keep_every_row(size):
     assert sum((p["doc_id"].to_pylist() for p in parts), []) == [*range(len(ODD)), *range(2, len(ODD))]
 
 
-@pytest.mark.parametrize("least_share", [1e-6, 0.2])
-def test_root_scores(spark, least_share):
+@pytest.mark.parametrize("least, in_place", [(2, 500_000), (2, 0), (2, 4), (5, 500_000)])
+def test_root_scores(spark, least, in_place):
     frame = docs(spark, ODD + ["one one three"])
     training = frame.where("doc_id < 6")
     counts = suffix_tree.materialize(suffix_tree.word_counts(training), "words")
-    got = {r.doc_id: r for r in suffix_tree.text_scores(frame, counts, suffix_tree.train_tree(training, counts, least_share)).collect()}
+    got = {r.doc_id: r for r in suffix_tree.text_scores(frame, suffix_tree.train_tree(training, counts, least), in_place).collect()}
     seen = [w for t in ODD[:6] for w in [*(t or "").lower().split(), "\n"]]
     last = ["one", "one", "three", "\n"]
     want = sum(np.log10((seen.count(w) + 1) / (len(seen) + len(set(seen)) + 1)) for w in last)
@@ -226,7 +240,7 @@ def test_root_scores(spark, least_share):
 def test_tree_without_training_texts(spark):
     frame = docs(spark, ODD)
     counts = suffix_tree.materialize(suffix_tree.word_counts(frame.limit(0)), "words")
-    rows = suffix_tree.text_scores(frame, counts, suffix_tree.train_tree(frame.limit(0), counts)).collect()
+    rows = suffix_tree.text_scores(frame, suffix_tree.train_tree(frame.limit(0), counts)).collect()
     assert len(rows) == len(ODD) and all(r.score == r.base_score == 0 and r.n_known == 0 for r in rows)
 
 

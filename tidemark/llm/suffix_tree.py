@@ -1,162 +1,149 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The root of the tree is the add-one unigram distribution of all words.  Below it
-stand contexts of one to ``DEPTH`` words.  The tree grows a level at a time: a
-sequence is counted only if its parts were frequent one level up.  A context
-keeps its own next-word distribution, smoothed with that of its parent (the
-context without its oldest word), where the two diverge; otherwise it speaks for
-its parent.  Each word is predicted from the longest context the tree holds.
+stand contexts of one to ``DEPTH`` words.  A context keeps its own next-word
+distribution, smoothed with that of its parent (the context without its oldest
+word), where the two diverge; otherwise it speaks for its parent.  Each word is
+predicted from the longest context the tree holds.
+
+The tree is a table that grows with the corpus: every sequence seen ``least``
+times is in it.  What a sequence adds to the log probability of a text does not
+depend on the text, so a text's score is a sum over its sequences, found by join.
+Sequences are known by 64-bit codes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import fold, materialize, text_slices
-from tidemark.llm.words import Words, per_text, split_words
+from tidemark.llm.words import per_text, split_words
 from tidemark.sources.tables import read_table
 
 DEPTH = 3
-END = b"\n"  # the word that ends every text; white space never occurs in others
-WORD_BITS = 21
-NONE, START = -1, 0  # codes of a word outside the tree and of the place before a text; words follow from 1
+START, END = b" ", b"\n"  # stand before and after every text; white space never occurs in other words
 
 
 @dataclass(frozen=True)
-class Level:
-    """Frequent sequences (context, word) of one length, in order, and what they add to the root's log10 probability.
+class SuffixTree:
+    """``sequences`` has code, n, base, gain and backoff of every word and every frequent sequence.
 
-    ``backoff`` is what a context of this level adds to the next shorter one for any other word.
+    ``base`` is log10(n + 1) of a word and NULL for longer sequences.  ``gain`` is what the last word
+    of the sequence gains over its prediction from shorter contexts, ``backoff`` what the sequence
+    adds, as a context, to any next word; both in log10.
     """
-    grams: np.ndarray
-    gains: np.ndarray
-    backoff: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """``words`` have the codes 1, 2, ... and the root probabilities ``root``; level d holds contexts of d + 1 words."""
-    words: pa.LargeBinaryArray
-    counts: np.ndarray
+    sequences: DataFrame
     total: int
     distinct: int
-    levels: list[Level] = field(default_factory=list)
-
-    @property
-    def root(self) -> np.ndarray:
-        return np.append(1.0, (self.counts + 1) / (self.total + self.distinct + 1))
-
-    def codes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of all words and ends of a batch in one row, and where each text begins."""
-        names = pa.concat_arrays([words.distinct, pa.array([END], pa.large_binary())])
-        known = pc.fill_null(pc.index_in(names, self.words), NONE - 1).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-        texts = len(words.first) - 1
-        stream = np.full(len(words.codes) + texts, known[-1])
-        stream[np.arange(len(words.codes)) + np.repeat(np.arange(texts), np.diff(words.first))] = known[words.codes]
-        return stream, words.first + np.arange(texts + 1)
-
-    def walk(self, stream: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per word: its log10 gain over the root, its longest sequence at the last level and the context for one more."""
-        gain, found = np.zeros(len(stream)), stream
-        context = _before(found, starts, START)
-        for level in self.levels:
-            wanted = _pack(context, stream)
-            at = np.minimum(np.searchsorted(level.grams, wanted), len(level.grams) - 1)
-            hit = level.grams[at] == wanted
-            gain += np.where(context >= 0, level.backoff[context], 0.0)
-            gain[hit] = level.gains[at[hit]]
-            found = np.where(hit, at, NONE)
-            context = _before(found, starts, NONE)
-        return gain, found, context
-
-    def grown(self, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, suffixes: np.ndarray,
-              divergence: float) -> SuffixTree:
-        """This tree with one more level of sorted ``grams``.
-
-        ``totals`` says how often each context occurs and ``suffixes`` which sequence of the last
-        level (at first: which word) each of ``grams`` ends with.  A context diverges if the
-        Kullback-Leibler divergence from its parent is at least ``divergence`` nats.
-        """
-        context, word = grams >> WORD_BITS, grams & ((1 << WORD_BITS) - 1)
-        shorter = self.levels[-1].gains[suffixes] if self.levels else np.zeros(len(grams))
-        parent = self.root[word] * 10.0 ** shorter
-        add = lambda values: np.bincount(context, values, minlength=len(totals))
-        held = add(counts)
-        # The parent stands for the uses of rare words and, once for each word held, for unseen ones.
-        rest = np.maximum(totals - held, 0) + add(np.ones(len(grams)))
-        scale, empty = np.maximum(held + rest, 1), held == 0
-        own = (counts + rest[context] * parent) / scale[context]
-        left = np.where(empty, 1.0, rest / scale)
-        apart = add(own * np.log(own / parent)) + left * np.maximum(1 - add(parent), 0) * np.log(left)
-        keeps = (apart >= divergence) & ~empty
-        gains = np.where(keeps[context], shorter + np.log10(own / parent), shorter)
-        level = Level(grams, gains, np.where(keeps, np.log10(left), 0.0))
-        return SuffixTree(self.words, self.counts, self.total, self.distinct, [*self.levels, level])
-
-
-def _before(values: np.ndarray, starts: np.ndarray, first: int) -> np.ndarray:
-    """The value before each one, ``first`` where a text begins."""
-    shifted = np.empty_like(values)
-    shifted[1:] = values[:-1]
-    shifted[starts[:-1]] = first
-    return shifted
 
 
-def _pack(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return np.where((context >= 0) & (word > 0), (context << WORD_BITS) | word, NONE)
+def word_codes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(np.array([*words.to_pylist(), None], object)[:-1], categorize=False).view(np.int64)
 
 
-def gram_counts(tree: SuffixTree, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct sequences that could stand one level below the tree, and their counts."""
-    stream, starts = tree.codes(split_words(texts, lower=True))
-    _, found, context = tree.walk(stream, starts)
-    grams = _pack(context, stream)
-    return np.unique(grams[(grams >= 0) & (found >= 0)], return_counts=True)
+def sequence_codes(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Codes of sequences from those without their last word and those without their first."""
+    x = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+    for factor in 0xBF58476D1CE4E5B9, 0x94D049BB133111EB:
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(factor)
+    return (x ^ (x >> np.uint64(31))).view(np.int64)
 
 
-def add_level(tree: SuffixTree, grams: np.ndarray, counts: np.ndarray, last: dict, divergence: float) -> tuple[SuffixTree, dict]:
-    """The tree with ``grams`` below it; ``last`` carries counts and suffixes of the level above."""
-    order = np.argsort(grams)
-    grams, counts = grams[order], counts[order].astype(float)
-    context, word = grams >> WORD_BITS, grams & ((1 << WORD_BITS) - 1)
-    suffixes = np.searchsorted(tree.levels[-1].grams, _pack(last["suffixes"][context], word)) if tree.levels else word
-    return tree.grown(grams, counts, last["counts"], suffixes, divergence), {"counts": counts, "suffixes": suffixes}
+def text_sequences(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Codes of the sequences of 1, 2, ... words that end at each place of all texts in one row.
 
+    Also the number of places before each one in its text, and where each text begins.  A sequence
+    of k words is whole if at least k - 1 places stand before its end.
+    """
+    words = split_words(texts, lower=True)
+    names = word_codes(words.distinct)
+    start, end = word_codes(pa.array([START, END]))
+    text = np.arange(len(words.first) - 1)
+    starts = words.first + 2 * np.arange(len(words.first))
+    line = np.empty(starts[-1], np.int64)
+    line[np.arange(len(words.codes)) + 2 * np.repeat(text, np.diff(words.first)) + 1] = names[words.codes]
+    line[starts[:-1]], line[starts[1:] - 1] = start, end
+    codes = [line]
+    for _ in range(DEPTH):
+        codes.append(sequence_codes(np.roll(codes[-1], 1), codes[-1]))
+    return codes, np.arange(len(line)) - np.repeat(starts[:-1], np.diff(starts)), starts
 
-def train_tree(docs: DataFrame, counts: DataFrame, least_share: float = 2e-6, divergence: float = 0.01) -> SuffixTree:
-    """Tree of the word sequences of ``docs`` (text) that make up ``least_share`` of all words, and occur twice.
 
-    ``counts`` is the written table (word, n) of the same texts.  Every word of every row is
-    counted.  A level holds at most 1 / least_share sequences, which bounds what reaches the driver
-    and the tasks; without any text the tree is its root.
+def sequence_counts(docs: DataFrame, least: int) -> DataFrame:
+    """(length, context, suffix, code, n) of all sequences of two and more words that ``docs`` (text) use ``least`` times."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            codes, before, _ = text_sequences(batch.column(0))
+            for k in range(1, DEPTH + 1):
+                ends = np.flatnonzero(before >= k)
+                _, first, n = np.unique(codes[k][ends], return_index=True, return_counts=True)
+                ends = ends[first]
+                for at in range(0, len(ends), 100_000):
+                    some = ends[at:at + 100_000]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(some), k + 1, np.int32)), pa.array(codes[k - 1][some - 1]),
+                         pa.array(codes[k - 1][some]), pa.array(n[at:at + 100_000])], ["length", "context", "suffix", "n"])
+
+    @F.arrow_udf("long")
+    def joined(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        return pa.array(sequence_codes(context.to_numpy(), suffix.to_numpy()))
+
+    return (docs.select("text").mapInArrow(count, "length int, context long, suffix long, n long")
+            .groupBy("length", "context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .withColumn("code", joined("context", "suffix")))
+
+
+def train_tree(docs: DataFrame, counts: DataFrame, least: int = 2, divergence: float = 0.01) -> SuffixTree:
+    """Tree of all word sequences that ``docs`` (text) use at least ``least`` times.
+
+    ``counts`` is the written table (word, n) of the same texts.  A context diverges if the
+    Kullback-Leibler divergence from its parent is at least ``divergence`` nats.
     """
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    least = max(2, totals["n"] * least_share)
-    common = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow()
-    tree = SuffixTree(pa.concat_arrays([pa.array([], pa.large_binary()), *[c.cast(pa.large_binary()) for c in common["word"].chunks]]),
-                      common["n"].to_numpy().astype(np.int64), totals["n"], totals["v"])
-    ends = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    last = {"counts": np.append(ends, tree.counts).astype(float), "suffixes": None}
-    for _ in range(DEPTH):
-        def count(batches: Iterator[pa.RecordBatch], tree: SuffixTree = tree) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                grams, n = gram_counts(tree, batch.column(0))
-                for at in range(0, len(grams), 100_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(grams[at:at + 100_000]), pa.array(n[at:at + 100_000])], ["gram", "n"])
+    @F.arrow_udf("long")
+    def coded(words: pa.Array) -> pa.Array:
+        return pa.array(word_codes(words))
 
-        found = (docs.select("text").mapInArrow(count, "gram long, n long")
-                 .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
-        if not found.num_rows:
-            break
-        tree, last = add_level(tree, found["gram"].to_numpy().astype(np.int64), found["n"].to_numpy(), last, divergence)
-    return tree
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    words = counts.select(coded("word").alias("code"), "n", F.log10(F.col("n") + 1).alias("base"))
+    starts = counts.where(F.col("word") == F.lit(END)).select(coded(F.lit(START)).alias("code"), "n", F.lit(None).cast("double").alias("base"))
+    words = materialize(words.unionByName(starts), "words")
+    level = words.select("code", "n", ((F.col("n") + 1) / (totals["n"] + totals["v"] + 1)).alias("chance"))
+    found = materialize(sequence_counts(docs, least), "sequences")
+    nothing = F.lit(0.0)
+    parts = [words.select("code", "n", "base", nothing.alias("gain"), nothing.alias("backoff"))]
+    same = Window.partitionBy("context")
+    for length in range(2, DEPTH + 2):
+        # The parent stands for the uses of rare words and, once for each word held, for unseen ones.
+        held = (found.where(F.col("length") == length).drop("length")
+                .join(level.select(F.col("code").alias("suffix"), "chance"), "suffix")
+                .join(level.select(F.col("code").alias("context"), F.col("n").alias("uses")), "context")
+                .withColumn("held", F.sum("n").over(same))
+                .withColumn("rest", F.greatest(F.col("uses") - F.col("held"), F.lit(0)) + F.count(F.lit(1)).over(same))
+                .withColumn("left", F.col("rest") / (F.col("held") + F.col("rest")))
+                .withColumn("own", (F.col("n") + F.col("rest") * F.col("chance")) / (F.col("held") + F.col("rest")))
+                .withColumn("apart", F.sum(F.col("own") * F.ln(F.col("own") / F.col("chance"))).over(same)
+                            + F.col("left") * F.greatest(1 - F.sum("chance").over(same), nothing) * F.ln("left")))
+        keeps = F.col("apart") >= divergence
+        level = materialize(held.select(
+            "code", "n", "context", F.when(keeps, F.col("own")).otherwise(F.col("chance")).alias("chance"),
+            F.when(keeps, F.log10(F.col("own") / F.col("chance") / F.col("left"))).otherwise(nothing).alias("gain"),
+            F.when(keeps, F.log10("left")).otherwise(nothing).alias("backoff")), "level")
+        unnamed = F.lit(None).cast("double").alias("base")
+        parts.append(level.select("code", "n", unnamed, "gain", nothing.alias("backoff")))
+        parts.append(level.where("backoff < 0").groupBy(F.col("context").alias("code")).agg(F.max("backoff").alias("backoff"))
+                     .select("code", F.lit(0).cast("long").alias("n"), unnamed, nothing.alias("gain"), "backoff"))
+    whole = reduce(DataFrame.unionByName, parts).groupBy("code").agg(
+        F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain"), F.sum("backoff").alias("backoff"))
+    return SuffixTree(materialize(whole, "tree"), totals["n"], totals["v"])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -172,45 +159,65 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def text_scores(docs: DataFrame, counts: DataFrame, tree: SuffixTree) -> DataFrame:
+def most_used(sequences: DataFrame, most: int) -> pa.Table:
+    """The most used sequences, at most ``most``."""
+    step = F.floor(8 * F.log2(F.col("n") + 1))
+    sizes = sequences.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # a few hundred rows
+    sums = np.cumsum([r["count"] for r in sizes])
+    steps = [r["step"] for r, n in zip(sizes, sums) if n <= most]
+    return sequences.where(step >= steps[-1] if steps else F.lit(False)).toArrow()
+
+
+def text_scores(docs: DataFrame, tree: SuffixTree, in_place: int = 500_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` is the log10 probability at the tree's root, ``score`` that of the whole tree.
     NULL texts are empty: they consist of their end.  ``doc_id`` has to tell the rows apart.
-    Words of the tree are looked up in place; only uses of rarer words are shuffled, to their ``counts``.
+    The ``in_place`` most used sequences are looked up where the texts are, all others by join.
     """
-    unseen = float(-np.log10(tree.total + tree.distinct + 1))
+    value = (F.col("gain") + F.col("backoff")).alias("value")
+    near = most_used(tree.sequences.select("code", "n", "base", value), in_place)
+    names = pa.concat_arrays([pa.array([], pa.int64()), *near["code"].chunks])
+    bases, values = (np.append(near[c].to_numpy(), 0.0) for c in ("base", "value"))  # the last stands for all others
+    is_word = np.append(~np.isnan(bases[:-1]), False).astype(np.int64)
+    bases = np.nan_to_num(bases)
+
+    def places(codes: np.ndarray) -> np.ndarray:
+        return pc.fill_null(pc.index_in(pa.array(codes), names), len(names)).to_numpy()
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.append(np.log10(tree.root), unseen)  # the last stands for NONE
-        logs[START] = unseen
         for batch in text_slices(batches):
-            stream, starts = tree.codes(split_words(batch.column(1), lower=True))
+            codes, before, starts = text_sequences(batch.column(1))
+            at = places(codes[0])
+            gain = values[at]
+            for k in range(1, DEPTH + 1):
+                gain = gain + np.where(before >= k, values[places(codes[k])], 0.0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(starts)), pa.array(per_text((stream > 0).astype(np.int64), starts)),
-                 pa.array(per_text(logs[stream], starts)), pa.array(per_text(tree.walk(stream, starts)[0], starts))],
+                [batch.column(0), pa.array(np.diff(starts) - 1), pa.array(per_text(is_word[at], starts)),
+                 pa.array(per_text(bases[at], starts)), pa.array(per_text(gain, starts))],
                 ["doc_id", "n_tokens", "hits", "logs", "gain"])
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = split_words(batch.column(1), lower=True)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            pick = pc.is_in(words.distinct, tree.words).to_numpy(zero_copy_only=False)[words.codes]
-            pairs, uses = np.unique(text[~pick] * max(len(words.distinct), 1) + words.codes[~pick], return_counts=True)
-            text, code = np.divmod(pairs, max(len(words.distinct), 1))
-            for at in range(0, len(pairs), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text[part])), words.distinct.take(pa.array(code[part])).cast(pa.binary()),
-                     pa.array(uses[part])], ["doc_id", "word", "uses"])
+            codes, before, starts = text_sequences(batch.column(1))
+            text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
+            for k in range(DEPTH + 1):
+                far = np.flatnonzero((before >= k) & (places(codes[k]) == len(names)))
+                for at in range(0, len(far), 100_000):
+                    some = far[at:at + 100_000]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[some])), pa.array(codes[k][some])], ["doc_id", "code"])
 
     rows = docs.select("doc_id", "text")
-    found = rows.mapInArrow(rare, "doc_id long, word binary, uses long").join(counts, "word").groupBy("doc_id").agg(
-        F.sum("uses").alias("more_hits"), F.sum(F.col("uses") * F.log10(F.col("n") + 1)).alias("more_logs"))
-    base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
+    wanted = tree.sequences.select("code", "base", value).where("base IS NOT NULL OR value != 0")
+    found = rows.mapInArrow(others, "doc_id long, code long").join(wanted, "code").groupBy("doc_id").agg(
+        F.count("base").alias("more_hits"), F.sum("base").alias("more_logs"), F.sum("value").alias("more_gain"))
+    unseen = float(np.log10(tree.total + tree.distinct + 1))
+    more = lambda name: F.coalesce(name, F.lit(0.0))
+    base = F.col("logs") + more("more_logs") - F.col("n_tokens") * unseen
     return rows.mapInArrow(known, "doc_id long, n_tokens long, hits long, logs double, gain double").join(found, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("gain") + more("more_gain")).alias("score"))
 
 
 def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,6 +225,6 @@ def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     training = docs.where(fold("doc_id", 7) != 2)
     counts = materialize(word_counts(training), "words")
-    scores = text_scores(docs, counts, train_tree(training, counts))
+    scores = text_scores(docs, train_tree(training, counts))
     return scores.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"),
                          "n_tokens", "n_known", "train_tokens", "base_score", "score")
