@@ -43,3 +43,15 @@ def test_link_groups_in_shards(table):
     assert len(got) == len(x) + 7
     assert [got[i] for i in range(len(x))] == [(near[i].sum() - 1, np.flatnonzero(near[i]).min()) for i in range(len(x))]
     assert all(got[i] == (0, i) for i in range(900, 907))
+
+
+def test_links_across_many_shards_of_a_label(spark):
+    rng = np.random.default_rng(4)
+    ball = rng.normal(size=8) + rng.normal(scale=0.25, size=(500, 8))  # near-copies that need many shards
+    x = np.concatenate([ball, rng.normal(size=(500, 8))]).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    for centres in 4096, 3:  # many shards, and few that are split into blocks
+        got = {r.vec_id: r.n_links for r in link_groups(frame, shard_rows=32, most_centres=centres).collect()}
+        assert [got[i] for i in range(len(x))] == want.tolist()

@@ -2,21 +2,25 @@
 
 Sampled vectors act as cluster centres.  Every vector joins the shards of its two
 nearest centres, each shard links its vectors into a pruned neighbour graph, and
-the adjacency lists of a vector's shards are united.  Each vector is then searched
-in its home shard: greedily from the shard's medoid and its own place, and on
-through every node in range.  A sample of each search is checked against all
-vectors of the shard, and the search widens until it misses nothing there.  All
-similarities are computed in double precision on the original vectors.
+the adjacency lists of a vector's shards are united.  Within its home shard, that
+of the nearest centre, a vector is searched through the graph: greedily from the
+shard's medoid and its own place, and on through every node in range.  A sample of
+each search is checked against all vectors of the shard, and the search widens
+until it misses nothing there.  Vectors of different home shards are compared pair
+by pair wherever the border between the shards is near enough.  All similarities
+are computed in double precision on the original vectors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import components, spanning_links
+from tidemark.llm.components import components
 from tidemark.llm.storage import materialize
 from tidemark.llm.vectors import matrix, usable
 from tidemark.sources.tables import read_table
@@ -105,13 +109,28 @@ def audited_search(queries: np.ndarray, own: np.ndarray, x: np.ndarray, starts:
                            for at in range(0, len(queries), 256)])
 
 
+def least_reached(hits: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row (ids ``left``) and each column (ids ``right``) reaches through ``hits``."""
+    left, right, none = left.copy(), right.copy(), np.iinfo(np.int64).max
+    rows, cols = np.flatnonzero(hits.any(1)), np.flatnonzero(hits.any(0))
+    hits = hits[np.ix_(rows, cols)]
+    before = None
+    while len(rows) and before != (before := (left.sum(), right.sum())):
+        for at in range(0, len(rows), 256):
+            some, part = rows[at:at + 256], hits[at:at + 256]
+            left[some] = np.minimum(left[some], np.where(part, right[cols], none).min(1))
+            right[cols] = np.minimum(right[cols], np.where(part, left[some][:, None], none).min(0))
+    return left, right
+
+
 def link_groups(vectors: DataFrame, least: float = 0.93, shard_rows: int = 2048, most_centres: int = 4096) -> DataFrame:
     """(vec_id, n_links, component_id): vectors of one label with cosine ``least`` or more are linked.
 
     ``vectors`` has vec_id, embedding and label.  Every row is returned; one without a label, or
     whose vector is NULL, zero or holds NULL or non-finite components, links with nothing.  Equal
     vectors stand as one in the graph and count as linked.  Larger clusters than ``shard_rows``
-    are split into blocks that are searched one by one.
+    are split into blocks.  Each pair of vectors meets in one place: the home block of both, or
+    the pair of their home blocks.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     fit = rows.where(usable("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
@@ -124,8 +143,8 @@ def link_groups(vectors: DataFrame, least: float = 0.93, shard_rows: int = 2048,
         centres.setdefault((r["label"], r["size"]), []).append(r["embedding"])
     centres = {k: (lambda c: c / np.linalg.norm(c, axis=1, keepdims=True))(np.array(v, float)) for k, v in centres.items()}
 
-    @F.arrow_udf("array<int>")
-    def nearest_centres(labels: pa.Array, embeddings: pa.Array) -> pa.Array:
+    def by_label(labels: pa.Array, embeddings: pa.Array, choose: Callable[[np.ndarray, np.ndarray], list[list[int]]]) -> pa.Array:
+        """What ``choose`` makes of the similarities to the centres of a label, and these; centre 0 for labels without."""
         sizes = embeddings.value_lengths().to_pylist()
         found: list[list[int]] = [[0]] * len(labels)
         groups: dict[tuple, list[int]] = {}
@@ -133,11 +152,24 @@ def link_groups(vectors: DataFrame, least: float = 0.93, shard_rows: int = 2048,
             groups.setdefault(key, []).append(i)
         for key, at in groups.items():
             if key in centres:
-                order = np.argsort(-(unit_rows(embeddings.take(pa.array(at))) @ centres[key].T), axis=1, kind="stable")[:, :2]
-                for i, pair in zip(at, order.tolist()):
-                    found[i] = pair
+                for i, some in zip(at, choose(unit_rows(embeddings.take(pa.array(at))) @ centres[key].T, centres[key])):
+                    found[i] = some
         return pa.array(found, pa.list_(pa.int32()))
 
+    @F.arrow_udf("array<int>")
+    def nearest_centres(labels: pa.Array, embeddings: pa.Array) -> pa.Array:
+        return by_label(labels, embeddings, lambda sims, _: np.argsort(-sims, axis=1, kind="stable")[:, :2].tolist())
+
+    @F.arrow_udf("array<int>")
+    def shards_in_reach(labels: pa.Array, embeddings: pa.Array) -> pa.Array:
+        """Home shards that can hold a linked vector: those whose border is no farther than two linked vectors are apart."""
+        def choose(sims: np.ndarray, c: np.ndarray) -> list[list[int]]:
+            home = sims.argmax(1)
+            apart = np.sqrt(np.maximum(2 - 2 * c @ c.T, 0))[home]
+            near = sims.max(1)[:, None] - sims <= np.sqrt(2 - 2 * least) * apart + 1e-7
+            return [np.flatnonzero(row).tolist() for row in near]
+        return by_label(labels, embeddings, choose)
+
     shard = ["label", "size", "centre"]
     members = materialize(classes.select("*", F.posexplode(nearest_centres("label", "embedding")).alias("nth", "centre")), "members")
     blocks = materialize(members.groupBy(*shard).agg(F.ceil(F.count(F.lit(1)) / (2 * shard_rows)).cast("int").alias("blocks")), "blocks")
@@ -150,18 +182,13 @@ def link_groups(vectors: DataFrame, least: float = 0.93, shard_rows: int = 2048,
 
     links = materialize(members.join(blocks, shard).withColumn("block", block).select(*shard, "block", "id", "embedding")
                         .groupBy(*shard, "block").applyInArrow(build, "a long, b long").distinct(), "adjacency")
-    # Rows that a home member's united list names but its shard lacks come along.
-    home = members.where("nth = 0")
-    guests = home.select(*shard, F.col("id").alias("a")).join(links, "a").select(*shard, F.col("b").alias("id")).distinct() \
-        .join(members.select(*shard, "id"), [*shard, "id"], "left_anti").join(classes.select("id", "embedding", "copies"), "id")
-    fields = [*shard, "id", "embedding", "copies"]
     lists = links.groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("near"))
-    nodes = members.select(fields).unionByName(guests.select(fields)).join(blocks, shard).withColumn("block", block).join(lists, "id", "left")
-    asked = home.join(blocks, shard).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = members.join(blocks, shard).withColumn("block", block)
+
+    def result(ids: np.ndarray, counts: np.ndarray, roots: np.ndarray) -> pa.Table:
+        return pa.table({"id": ids, "n": counts.astype(np.int64), "other": pa.array(roots, mask=roots == ids)})
 
-    def search(wanted: pa.Table, held: pa.Table) -> pa.Table:
-        if not wanted.num_rows or not held.num_rows:
-            return pa.table({"id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
+    def search(held: pa.Table) -> pa.Table:
         ids, order = held["id"].to_numpy(), np.argsort(held["id"].to_numpy())
         near = held["near"].combine_chunks().fill_null([])
         sources = np.repeat(np.arange(len(ids)), near.value_lengths().to_numpy(zero_copy_only=False))
@@ -169,22 +196,38 @@ def link_groups(vectors: DataFrame, least: float = 0.93, shard_rows: int = 2048,
         place = order[np.minimum(np.searchsorted(ids[order], names), len(ids) - 1)]
         known = ids[place] == names
         starts = np.append(0, np.cumsum(np.bincount(sources[known], minlength=len(ids))))
-        queries = wanted["id"].to_numpy()
-        own = order[np.minimum(np.searchsorted(ids[order], queries), len(ids) - 1)]
-        own = np.where(ids[own] == queries, own, -1)
-        hits = audited_search(unit_rows(wanted["embedding"]), own, unit_rows(held["embedding"]), starts, place[known], least)
-        hits[np.flatnonzero(own >= 0), own[own >= 0]] = False
-        rows, cols = np.nonzero(hits)
-        kept = spanning_links(queries[rows].tolist(), ids[cols].tolist())
-        counts = hits @ held["copies"].to_numpy()
-        return pa.table({"id": np.append(queries, [a for a, _ in kept]).astype(np.int64),
-                         "n": np.append(counts, np.zeros(len(kept))).astype(np.int64),
-                         "other": pa.array([None] * len(queries) + [b for _, b in kept], pa.int64())})
-
-    unit = [*shard, "block"]
-    asked = asked.select(*unit, "id", "embedding").toDF(*unit, "id", "embedding")  # columns apart from those of nodes
-    found = materialize(asked.groupBy(*unit).cogroup(
-        nodes.select(*unit, "id", "embedding", "copies", "near").groupBy(*unit)).applyInArrow(search, "id long, n long, other long"), "found")
+        own = np.flatnonzero(held["nth"].to_numpy() == 0)
+        if not len(own):
+            return result(ids[own], own, ids[own])
+        x = unit_rows(held["embedding"])
+        hits = audited_search(x[own], own, x, starts, place[known], least)[:, own]
+        np.fill_diagonal(hits, False)
+        return result(ids[own], hits @ held["copies"].to_numpy()[own], least_reached(hits, ids[own], ids[own])[0])
+
+    def compare(pair: pa.Table) -> pa.Table:
+        first = pair["first"].to_numpy()
+        one, two = pair.filter(pa.array(first)), pair.filter(pa.array(~first))
+        a, b = one["id"].to_numpy(), two["id"].to_numpy()
+        if not len(a) or not len(b):
+            return result(a[:0], a[:0], a[:0])
+        x, y = unit_rows(one["embedding"]), unit_rows(two["embedding"])
+        hits = np.concatenate([x[at:at + 512] @ y.T >= least for at in range(0, len(x), 512)])
+        counts = np.append(hits @ two["copies"].to_numpy(), one["copies"].to_numpy() @ hits)
+        ids, roots = np.append(a, b), np.concatenate(least_reached(hits, a, b))
+        return result(ids[counts > 0], counts[counts > 0], roots[counts > 0])
+
+    fields = "id long, n long, other long"
+    cell = lambda centre, block: F.shiftleft(F.col(centre).cast("long"), 32) + F.col(block)
+    abroad = (placed.where("nth = 0").select("label", "size", cell("centre", "block").alias("home"), "id", "embedding", "copies",
+                                             F.explode(shards_in_reach("label", "embedding")).alias("centre"))
+              .join(blocks, shard).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("away", cell("centre", "block")).where("home != away")
+              .select("label", "size", F.least("home", "away").alias("low"), F.greatest("home", "away").alias("high"),
+                      (F.col("home") < F.col("away")).alias("first"), "id", "embedding", "copies"))
+    found = materialize(
+        placed.join(lists, "id", "left").select(*shard, "block", "nth", "id", "embedding", "copies", "near")
+        .groupBy(*shard, "block").applyInArrow(search, fields)
+        .unionByName(abroad.groupBy("label", "size", "low", "high").applyInArrow(compare, fields)), "found")
     roots = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     settled = classes.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left").join(
         roots.withColumnRenamed("node", "id"), "id", "left").select(
