@@ -255,3 +255,15 @@ def test_page_text_by_wrapper(spark):
     got = {r.page_id: r.text for r in wrappers.extract_text(rows).collect()}
     assert all(got[i] == "\n".join([f"T{i}"] + ["one & two three"] * (i % 4 + 1)) for i in range(8))
     assert [got[i] for i in (8, 9, 10, 12)] == ["", "", "plain <text", "a"] and isinstance(got[11], str)
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article><p>text</p></article></body>",
+    "<body class='sidebar'><p>text</p></body>",
+    "<body><div id='page' class='no-sidebar'><p>text</p></div><div class='site-footer'>foot</div></body>",
+    "<body><form><div class='widget'><main><div class='banner'><article><p>text</p></article></div></main></div></form></body>",
+    "<body><main><p>text</p></main><aside><article>teaser</article></aside><div class='related'><article>more</article></div></body>",
+    "<body><article><p>text</p></article><div id='comments'><article class='comment-body'>answer</article></div></body>",
+])
+def test_elements_around_the_article_are_no_frame(page):
+    assert wrappers.main_text(wrappers.page_slots(page)[1], "") == "text"

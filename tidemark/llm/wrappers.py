@@ -28,10 +28,17 @@ from tidemark.sources.tables import read_table
 HIDDEN = "script style noscript template svg iframe object head select textarea button".split()
 #: Elements that frame the main text.
 FRAME = "nav footer aside form header dialog menu".split()
-#: Words in class, id or role that mark a frame.
-FRAME_WORDS = """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
+#: Those of them that never stand around the whole page.
+ASIDE = "nav footer aside dialog menu".split()
+#: Whole names in class, id or role that mark a frame; has-sidebar or no-comments only describe the page.
+FRAME_NAMES = """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
 disclaimer footer header menu modal nav navbar navigation newsletter notice popup promo related replies share sidebar
-social sponsor sponsored subscribe toolbar widget""".split()
+social sponsor sponsored subscribe toolbar widget
+ad-banner ad-container ad-slot comment-body comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu
+main-nav main-navigation nav-menu newsletter-signup page-footer related-articles related-posts share-buttons site-footer
+site-header site-nav site-navigation social-links social-share widget-area""".split()
+#: Those of them that mark an article as an answer to the page's own.
+ANSWERS = "comment comments comment-body reply replies".split()
 #: Elements that stand inside a line; all others end a block.
 INLINE = """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike
 strong sub sup time tt u var wbr""".split()
@@ -54,9 +61,18 @@ class Page:
     texts: dict[int, tuple[str, int, str]] = field(default_factory=dict)
 
 
+def around_article(articles: list[tuple[str, bool, bool, list[int]]]) -> set[int]:
+    """The would-be frames around the page's article: the first in its main element, that element, or the first at all."""
+    mains = [a for a in articles if a[0] == "main"]
+    inner = [a for a in articles if a[0] == "article" and not a[2] and (a[1] or not mains)]
+    return set(next((frames for *_, frames in [*inner, *mains, *articles]), []))
+
+
 def read_page(source: str) -> Page:
-    """Split a page into tokens; text counts as framed by the elements it stands in."""
+    """Split a page into tokens; text counts as framed by the elements it stands in, but not by those around the article."""
     page, open_tags, at, block = Page(), [], 0, 0
+    frames: dict[int, list[int]] = {}  # the frames around each text slot, by the place of their tag
+    articles: list[tuple[str, bool, bool, list[int]]] = []  # name, whether in a main and in a nav or the like, frames around it
     inside = re.search(r"<(?:article|main)\b", source, re.I) is not None
 
     def text(part: str) -> None:
@@ -67,8 +83,8 @@ def read_page(source: str) -> Page:
             elif part and page.texts:
                 spaces.add(len(page.tokens))
             return
-        framed = any(f for _, f, _ in open_tags) or inside and not any(m for _, _, m in open_tags)
-        page.texts[len(page.tokens)] = (part, block, DROP if framed else KEEP)
+        frames[len(page.tokens)] = [k for _, f, _, k in open_tags if f]
+        page.texts[len(page.tokens)] = (part, block, DROP if inside and not any(m for _, _, m, _ in open_tags) else KEEP)
         page.tokens.append(TEXT)
 
     spaces: set[int] = set()
@@ -92,11 +108,19 @@ def read_page(source: str) -> Page:
         page.tokens.append(f"<{name} {' '.join(words)}>" if words else f"<{name}>")
         if name not in VOID and name not in INLINE + ["p", "li", "td", "tr"] or words and name not in VOID:
             main = name in ("article", "main")
-            kept_header = name == "header" and any(m for _, _, m in open_tags)
-            framed = name in FRAME and not kept_header or not main and any(w in FRAME_WORDS for w in words) \
-                or main and any(w in ("comment", "comments", "reply", "replies") for w in words)
-            open_tags.append((name, framed, main))
+            kept_header = name == "header" and any(m for _, _, m, _ in open_tags)
+            names = named.replace("_", "-").split()
+            framed = name in FRAME and not kept_header or name not in ("html", "body") and any(
+                n in (ANSWERS if main else FRAME_NAMES) for n in names)
+            if main and not framed:
+                articles.append((name, any(n == "main" for n, _, _, _ in open_tags), any(n in ASIDE for n, _, _, _ in open_tags),
+                                 [k for _, f, _, k in open_tags if f]))
+            open_tags.append((name, framed, main, at))
     text(source[at:])
+    around = around_article(articles)
+    for slot, tags in frames.items():
+        if not around.issuperset(tags):
+            page.texts[slot] = (*page.texts[slot][:2], DROP)
     for slot in spaces:  # white space between inline elements parts their words
         if slot + 1 in page.texts or slot in page.texts:
             k = slot if slot in page.texts else slot + 1
