@@ -267,3 +267,15 @@ def test_page_text_by_wrapper(spark):
 ])
 def test_elements_around_the_article_are_no_frame(page):
     assert wrappers.main_text(wrappers.page_slots(page)[1], "") == "text"
+
+
+@pytest.mark.parametrize("page", [
+    "<head><meta charset=utf-8><title>t</title><script>'<div>'</script><body><p>text</p>",
+    "<head><title>t</title><link rel=icon><p>text</p>",
+    "<p><svg class='icon'/>text</p><svg><title>t</title><path d='M0'/></svg>",
+    "<p><svg viewBox='0 0 1 1'>text</p>",
+    "<button><p>text</p><button>press</button><select><option>one</select>",
+    "<p>text</p><script>var unclosed = '<p>code</p>'",
+])
+def test_missing_end_tags_hide_no_text(page):
+    assert wrappers.main_text(wrappers.page_slots(page)[1], "") == "text"

@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import materialize
 from tidemark.sources.tables import read_table
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script style noscript template svg iframe object head select textarea button".split()
+#: Elements whose content is never text of the page.  Raw text runs to the end of the page if its end tag is missing;
+#: the others hide nothing then, and the last two cannot hold their own kind.
+RAW, HIDDEN, SINGLE = "script style textarea iframe title".split(), "noscript template svg object".split(), "select button".split()
+#: Elements of the head without content; the head itself ends wherever text begins.
+HEAD = "head meta link base".split()
 #: Elements that frame the main text.
 FRAME = "nav footer aside form header dialog menu".split()
 #: Those of them that never stand around the whole page.
@@ -46,8 +49,9 @@ strong sub sup time tt u var wbr""".split()
 VOID = "area base br col embed hr img input link meta source track wbr".split()
 
 _PART = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
-    r"<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+|[^<>]*)>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>|<({'|'.join(RAW)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|"
+    rf"<({'|'.join(HIDDEN)})(?=[\s/>])[^>]*>.*?</\2\s*>|<({'|'.join(SINGLE)})(?=[\s/>])[^>]*>(?:(?!<\3[\s/>]).)*?</\3\s*>|<[!?][^>]*>|"
+    r"<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+|[^<>]*)>", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _REPEAT = re.compile(r"(.{1,24}?)\1+", re.S)
 _SPACE = re.compile(r"\s+")
@@ -91,19 +95,19 @@ def read_page(source: str) -> Page:
     for found in _PART.finditer(source):
         text(source[at:found.start()])
         at = found.end()
-        name = (found[3] or "").lower()
-        if not name:
+        name = (found["name"] or "").lower()
+        if not name or name in HEAD:
             continue
         if name not in INLINE:
             block += 1
-        if found[2]:
+        if found["end"]:
             page.tokens.append(f"</{name}>")
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == name:
                     del open_tags[k:]
                     break
             continue
-        named = " ".join(v for m in _NAMED.findall(found[4]) for v in m if v).lower()
+        named = " ".join(v for m in _NAMED.findall(found["rest"]) for v in m if v).lower()
         words = re.findall(r"[a-z]+", named)
         page.tokens.append(f"<{name} {' '.join(words)}>" if words else f"<{name}>")
         if name not in VOID and name not in INLINE + ["p", "li", "td", "tr"] or words and name not in VOID:
