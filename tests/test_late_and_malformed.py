@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,24 @@ def test_a_file_name_that_lands_again_loads_again(spark, sf_small, tmp_path):
     got = arrivals.load_sales_restart(spark, str(tmp_path), target=f"{tmp_path}/steps")
     assert got.groupBy(order).count().orderBy(order).collect() == want.groupBy(order).count().orderBy(order).collect()
     assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
+def test_an_announced_name_that_lands_again_loads_again(spark, sf_small, tmp_path):
+    feed = spark.read.parquet(f"{sf_small}/sales_feed.parquet")
+    name = feed.agg(F.min("file_name")).first()[0]
+    once = feed.where(F.col("file_name") == name)
+    again = once.withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 9 DAYS")).withColumn(
+        "Units_Sold", F.col("Units_Sold") + 1)
+    schema = spark.read.parquet(f"{sf_small}/file_messages.parquet").schema
+    for k, lines in enumerate([once, again]):  # made-up messages, each right after its landing
+        landed = lines.agg(F.max("landed_at")).first()[0]
+        body = json.dumps({"revision": str(k), "location": arrivals.LOCATION_PREFIX + name})
+        message = {"message_id": f"m{k}", "sent_at": landed, "received_at": landed, "body": body}
+        lines.write.mode("append").parquet(f"{tmp_path}/sales_feed.parquet")
+        spark.createDataFrame([tuple(message[c] for c in schema.names)], schema).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/file_messages.parquet")
+        got = arrivals.load_sales_on_arrival(spark, str(tmp_path), target=f"{tmp_path}/steps")
+    want = sales_load.load_sales_versioned(spark, str(tmp_path), target=f"{tmp_path}/whole")
+    at_once = arrivals.load_sales_on_arrival(spark, str(tmp_path), target=f"{tmp_path}/at_once")
+    for rows in got, at_once:
+        assert rows.count() == want.count() and rows.exceptAll(want.select(rows.columns)).count() == 0
