@@ -29,8 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with text in a language the network can name; NULL and letterless texts go."""
+    """Documents with text in a language the network can name; NULL and letterless texts go.
+
+    Where no document says its language, there is no network, and only NULL and letterless texts go.
+    """
     tagger = train_tagger(docs)
+    if tagger is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("doc"), identify("text", tagger).alias("found"))
     return rows.where(F.col("found.lang_pred") != UNKNOWN).select("doc.*")
 

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import langid, mixing, packing, reply_trees, simhash, suffix_tree, tokens, toxicity, wrappers
 from tidemark.llm.components import components
 from tidemark.llm.storage import text_slices
@@ -279,3 +280,8 @@ def test_elements_around_the_article_are_no_frame(page):
 ])
 def test_missing_end_tags_hide_no_text(page):
     assert wrappers.main_text(wrappers.page_slots(page)[1], "") == "text"
+
+
+def test_unlabelled_documents_stay(spark):
+    frame = docs(spark, ["one two", None, "12 !", "Käse"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.text for r in corpus_pipeline.drop_unidentified(spark, frame, "").collect()) == ["Käse", "one two"]
