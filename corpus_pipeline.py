@@ -41,14 +41,15 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, once."""
-    groups = near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
-    # Rows repeated under one id are copies too; the largest row stands for them.
-    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "doc_id"])
-    return kept.groupBy("doc_id").agg(F.max(rest).alias("_rest")).select(
-        *["doc_id" if c == "doc_id" else F.col(f"_rest.`{c}`") for c in docs.columns])
+    """One document of every near-duplicate group: that with the smallest id, or any if none has an id."""
+    # Ids may be missing or shared by different texts, so rows are told apart by a key of their own.
+    keyed = materialize(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed")
+    groups = near_duplicates(keyed.withColumn("doc_id", F.col("_key")).drop("_key"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "_key")
+    first = (keyed.select("_key", "doc_id", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+             .join(groups.select(F.col("doc_id").alias("_key"), "component_id"), "_key")
+             .groupBy("component_id").agg(F.min_by("_key", rank).alias("_key")))
+    return keyed.join(first, "_key", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -285,3 +285,11 @@ def test_missing_end_tags_hide_no_text(page):
 def test_unlabelled_documents_stay(spark):
     frame = docs(spark, ["one two", None, "12 !", "Käse"]).withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.text for r in corpus_pipeline.drop_unidentified(spark, frame, "").collect()) == ["Käse", "one two"]
+
+
+def test_missing_and_shared_ids_lose_no_document(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(200)) for name in ("red", "green", "blue")]
+    rows = [(None, texts[0]), (7, texts[1]), (7, texts[2]), (9, texts[2]), (7, texts[2])]
+    frame = spark.createDataFrame([(i, t, "en", "s", "clash") for i, t in rows], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in rows[:3])
