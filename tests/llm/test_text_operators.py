@@ -293,3 +293,13 @@ def test_missing_and_shared_ids_lose_no_document(spark):
     frame = spark.createDataFrame([(i, t, "en", "s", "clash") for i, t in rows], DOCS)
     kept = corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in rows[:3])
+
+
+def test_prompts_bear_no_loss(spark, ranks):
+    frame = docs(spark, ["word " * 20] * 30).withColumn("prompt", F.lit(15)).coalesce(1)
+    rows = packing.pack_documents(frame, ranks, packing.Limits(100, 3, 30), loss_from="prompt").collect()
+    assert sum(r.loss_tokens for r in rows) == sum(r.doc_tokens - 15 for r in rows if r.start == 0)
+    sums: dict[int, int] = {}
+    for r in rows:
+        sums[r.sequence_id] = sums.get(r.sequence_id, 0) + r.loss_tokens
+    assert max(sums.values()) <= 30 and len(sums) < sum(r.length for r in rows) / 30  # fewer than if prompts counted

@@ -122,11 +122,14 @@ class Packer:
         self.sequence += 1
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(), end: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(), end: int = 0,
+                   loss_from: str | None = None) -> DataFrame:
     """Pieces of all documents with their place: see ``PIECES``; ``ids`` are little-endian 32-bit.
 
     Reads doc_id and text; NULL text is empty and leaves only the id ``end``, which closes
-    every document.  All tokens bear loss and documents may be cut.  Sequence ids are unique
+    every document.  Documents may be cut.  Tokens bear loss from the position in column
+    ``loss_from`` on, such as the length of a prompt in tokens; without it, or where it is
+    NULL, all do.  Sequence ids are unique
     and depend only on how the input is split; offsets run from 0 without gaps.  Nothing is
     shuffled and a task holds one batch of texts and its pool.
     """
@@ -146,13 +149,15 @@ def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(),
 
         for batch in batches:
             ids, bounds = token_ids(batch.column("text"), encoding, end)
-            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
-                packer.add(doc_id, ids[a:b])
+            for doc_id, first, a, b in zip(batch.column("doc_id").to_pylist(), batch.column("loss_from").to_pylist(),
+                                           bounds[:-1].tolist(), bounds[1:].tolist()):
+                packer.add(doc_id, ids[a:b], min(max(first, 0), b - a))
             yield placed()
         packer.finish()
         yield placed()
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(pack, PIECES)
+    first = F.coalesce(F.col(loss_from).cast("long"), F.lit(0)) if loss_from else F.lit(0)
+    return docs.select("doc_id", F.col("text").cast("string"), first.alias("loss_from")).mapInArrow(pack, PIECES)
 
 
 def packing_report(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
