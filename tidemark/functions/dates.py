@@ -1,4 +1,4 @@
-"""Validity of date text in the feed's ``M/d/yyyy`` form."""
+"""Dates that the feed writes as text, mostly in the form ``M/d/yyyy``."""
 
 from __future__ import annotations
 
@@ -18,3 +18,11 @@ def is_valid_mdy(text: Column) -> Column:
     month_start = F.make_date(F.greatest(year, F.lit(1)), F.coalesce(month, F.lit(1)), F.lit(1))
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
         shaped & (year >= 1) & (day <= F.dayofmonth(F.last_day(month_start))))
+
+
+def feed_date(text: Column) -> Column:
+    """The date that ``M/d/yyyy`` or ``yyyy-MM-dd`` text names; NULL for any other text and for dates that don't exist."""
+    parts = [F.regexp_extract(text, MDY_PATTERN, i) for i in (3, 1, 2)]
+    written = F.concat_ws("-", parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0"))
+    iso = F.when(text.rlike(MDY_PATTERN), written).when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text)
+    return iso.try_cast("date")

@@ -19,24 +19,46 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def apply_mapping(df: DataFrame, mappings: list[Mapping], case_sensitive: bool = True) -> DataFrame:
-    """Select, order and rename columns; unlisted columns are dropped.
-
-    A column whose declared type differs from its target type is converted
-    with ``try_cast`` (text that does not fit becomes NULL).
+# Text that is a number of its type; spaces around it are ignored.
+_NUMBER_TEXT = {
+    "bigint": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+}
+
+
+def _converted(col: Column, src_type: str, dst_type: str) -> Column:
+    """``col`` in its target type; a value that does not fit becomes NULL."""
+    if src_type == dst_type:
+        return col
+    if src_type == "string" and dst_type in _NUMBER_TEXT:
+        text = F.trim(col)
+        return F.when(text.rlike(_NUMBER_TEXT[dst_type]), text.try_cast(dst_type))
+    return col.try_cast(dst_type)
+
+
+def apply_mapping(df: DataFrame, mappings: list[Mapping], case_sensitive: bool = True,
+                  keep: list[str] | tuple[str, ...] = (), lost: str | None = None) -> DataFrame:
+    """Select, order and rename columns; columns neither listed nor in ``keep`` are dropped.
+
+    A column whose declared type differs from its target type is converted;
+    text becomes a number only if it is one, and a value that does not fit
+    becomes NULL.  ``lost`` names a further column that lists, per row, the
+    target names whose value was neither NULL nor empty text but became NULL.
     """
     present = {c if case_sensitive else c.lower(): c for c in df.columns}
-    cols = []
+    cols, losses = [], []
     for src, src_type, dst, dst_type in mappings:
         found = present.get(src if case_sensitive else src.lower())
         if found is None:
             cols.append(F.lit(None).cast(dst_type).alias(dst))
             continue
-        col = _quoted(found)
-        if src_type != dst_type:
-            col = col.try_cast(dst_type)
+        col = _converted(_quoted(found), src_type, dst_type)
         cols.append(col.alias(dst))
-    return df.select(*cols)
+        if src_type != dst_type:
+            losses.append(F.when(col.isNull() & (_quoted(found).cast("string") != ""), F.lit(dst)))
+    if lost is not None:
+        cols.append(F.array_compact(F.array(*losses).cast("array<string>")).alias(lost))
+    return df.select(*[_quoted(c) for c in keep], *cols)
 
 
 def identity_mapping(schema: T.StructType) -> list[Mapping]:

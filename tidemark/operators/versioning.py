@@ -81,45 +81,46 @@ def _seed(open_rows: DataFrame, keys: list[str], digest_col: str, data_cols: lis
 
 
 def _annotate(triples: DataFrame, keys: list[str], digest_col: str) -> DataFrame:
-    """Classify each (key, batch) as keep or insert and find when each inserted row closes."""
+    """Classify each (key, batch) as keep or insert and find when each inserted row closes.
+
+    Neighbouring batches are found on one row per key and batch, and a digest's
+    other uses on the rows of that key and digest, one per batch.  So no window
+    holds more than one row per batch, however many digests a key has.
+    """
     part = [*keys, "_sur"]
+    by_digest = Window.partitionBy(*part, digest_col).orderBy(_B)
+    used = triples.withColumn("_used_before", F.lag(_B).over(by_digest)).withColumn(
+        "_used_next", F.lead(_B).over(by_digest))
+
     by_key = Window.partitionBy(*part).orderBy(_B)
-    before = by_key.rangeBetween(Window.unboundedPreceding, -1)
     # "Later batches" as a growing frame over descending batch order: Spark
     # evaluates growing frames incrementally, whereas a frame running to
     # UNBOUNDED FOLLOWING is recomputed for every row (quadratic per key).
-    after = Window.partitionBy(*part).orderBy(F.col(_B).desc()).rangeBetween(Window.unboundedPreceding, -1)
-    same_batch = by_key.rangeBetween(Window.currentRow, Window.currentRow)
-    by_key_digest = Window.partitionBy(*part, digest_col).orderBy(_B)
-
-    step1 = (
-        triples.withColumn("_digests", F.count(F.lit(1)).over(same_batch))
-        .withColumn("_prev_batch", F.max(_B).over(before))
-        .withColumn("_prev_same", F.lag(_B).over(by_key_digest))
-        .withColumn(
-            "_keep",
-            (F.col("_digests") == 1)
-            & F.col("_prev_same").isNotNull()
-            & (F.col("_prev_same") == F.col("_prev_batch")),
-        )
-    )
-    # The last row of ``after`` belongs to the nearest later batch.
-    nxt = F.last(F.struct(F.col("_keep").alias("keep"), F.col(digest_col).alias("digest"))).over(after)
-    step2 = (
-        step1.withColumn("_next_batch", F.min(_B).over(after))
+    after = Window.partitionBy(*part).orderBy(F.col(_B).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    batches = (
+        used.groupBy(*part, _B).agg(F.count(F.lit(1)).alias("_digests"), F.max("_used_before").alias("_same"))
+        .withColumn("_prev_batch", F.lag(_B).over(by_key))
+        .withColumn("_keep", (F.col("_digests") == 1) & F.coalesce(F.col("_same") == F.col("_prev_batch"), F.lit(False)))
+        .withColumn("_next_batch", F.lead(_B).over(by_key))
+        .withColumn("_next_keep", F.lead("_keep").over(by_key))
         .withColumn("_next_insert", F.min(F.when(~F.col("_keep"), F.col(_B))).over(after))
-        .withColumn("_next", nxt)
+        .select(*[F.col(c).alias(f"_of_{c}") for c in [*part, _B]],
+                "_prev_batch", "_keep", "_next_batch", "_next_keep", "_next_insert")
+    )
+    same_batch = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*part, _B]])
+    # A keeping batch stages one digest, so rows of that digest are the ones it keeps.
+    kept_next = F.col("_next_keep") & F.coalesce(F.col("_used_next") == F.col("_next_batch"), F.lit(False))
+    return (
+        used.join(batches, same_batch)
+        .drop(*[f"_of_{c}" for c in [*part, _B]])
         .withColumn(
             "_out",
             F.when(F.col("_next_batch").isNull(), F.lit(OPEN))
-            .when(~F.col("_next.keep"), F.col("_next_batch") - 1)
-            .when(F.col(digest_col) == F.col("_next.digest"),
-                  F.coalesce(F.col("_next_insert") - 1, F.lit(OPEN)))
+            .when(kept_next, F.coalesce(F.col("_next_insert") - 1, F.lit(OPEN)))
             .otherwise(F.col("_next_batch") - 1)
             .cast("bigint"),
         )
     )
-    return step2
 
 
 def replay_versions(

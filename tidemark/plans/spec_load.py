@@ -94,6 +94,24 @@ def load_spec_versioned(spark: SparkSession, data_dir: str, target: str | None =
                                "message_digest")
 
 
+def versioned_table_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load each batch in a run of its own, as small daily loads do, then fold the commits into fewer files.
+
+    Returns the table afterwards, which equals that of one load of all batches.
+    """
+    spec = load_spec()
+    rows = _spec_rows(spark, data_dir)
+    table = VersionedTable(spark, target or new_folder(spark, "spec_compacted"), TABLE_NAME, spec.keys)
+    loaded = 0
+    for number in [r.batch_no for r in rows.select("batch_no").distinct().orderBy("batch_no").collect()]:
+        batch = rows.filter(F.col("batch_no") == number).withColumn("batch_seq", F.lit(number - loaded)).drop("batch_no")
+        table.load(batch, lambda stage: stage_spec_rows(stage, spec, "batch_id", "batch_id"),
+                   spark.createDataFrame([(number - loaded, None)], "batch_seq bigint, source string"))
+        loaded = number
+    table.compact()
+    return table.read().select("batchid_in", "batchid_out", *[f.name for f in spec.schema.fields], "message_digest")
+
+
 def spec_merge_two_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spec table after loading batch 1 and then batch 2."""
     return spec_versions(spark, data_dir, [1, 2])
