@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "sales_feed", "landed_files", "spec_batches", "workload_specs", "batch_ledger",
+    "sales_feed", "landed_files", "spec_batches", "workload_specs", "batch_ledger", "commit_files",
     "file_messages", "job_definitions", "workflow_nodes", "workflow_runs", "job_runs",
     "metric_samples", "orders", "lineitem", "customer", "nation", "region",
 ]

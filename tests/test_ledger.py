@@ -1,4 +1,4 @@
-"""Ledger reports against DuckDB queries over the same ledger tables."""
+"""Ledger and load reports against DuckDB queries over the same ledger tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from tidemark.plans import ledger_reports as R
+from tidemark.plans.metrics_reports import METRIC_REPORT_DRIFT_SQL, metric_report_drift
 
 CASES = [
     (R.next_batch_id, R.NEXT_BATCH_ID_SQL),
@@ -17,6 +18,9 @@ CASES = [
     (R.unfinished_batches, R.UNFINISHED_BATCHES_SQL),
     (R.ledger_conflicts, R.LEDGER_CONFLICTS_SQL),
     (R.batch_durations, R.BATCH_DURATIONS_SQL),
+    (R.stale_load_files, R.STALE_LOAD_FILES_SQL),
+    (R.load_throughput, R.LOAD_THROUGHPUT_SQL),
+    (metric_report_drift, METRIC_REPORT_DRIFT_SQL),
 ]
 
 

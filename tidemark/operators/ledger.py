@@ -160,5 +160,39 @@ def durations(ledger: DataFrame) -> DataFrame:
     )
 
 
+LOAD = ["tablename", "batch_id", "batch_ts"]
+
+
+def load_files(files: DataFrame) -> DataFrame:
+    """The log of written files with each ``file_path`` once (later entries for a path are copies)."""
+    return files.dropDuplicates(["file_path"])
+
+
+def stale_files(ledger: DataFrame, files: DataFrame, before: dt.datetime | str) -> DataFrame:
+    """Files of loads begun before ``before`` that never finished, with ``in_ledger``: whether the ledger knows the load.
+
+    A load is one ``(tablename, batch_id, batch_ts)``: another load of the
+    same batch id says nothing about it.
+    """
+    loads = ledger.groupBy(*LOAD).agg(F.bool_or(F.col("batch_status") == DONE).alias("_done"))
+    return (
+        files.filter(F.col("batch_ts") < _ts(before)).join(loads, LOAD, "left")
+        .filter(~F.coalesce("_done", F.lit(False)))
+        .withColumn("in_ledger", F.col("_done").isNotNull()).drop("_done")
+    )
+
+
+def throughput(ledger: DataFrame, files: DataFrame) -> DataFrame:
+    """Per finished load: seconds it took, rows of each kind it wrote, and rows per second (NULL without a duration)."""
+    kinds = ["staged", "inserted", "closed"]
+    loads = ledger.filter(F.col("batch_status") == DONE).groupBy(*LOAD).agg(
+        F.min("start_ts").alias("_start"), F.max("end_ts").alias("_end")).withColumn(
+            "seconds", (micros_between("_start", "_end") / 1e6).cast("double"))
+    rows = files.groupBy(*LOAD).agg(
+        *[F.sum(F.when(F.col("row_kind") == k, F.col("row_count"))).alias(k) for k in kinds])
+    per_second = [F.when(F.col("seconds") > 0, F.col(k) / F.col("seconds")).alias(f"{k}_per_second") for k in kinds]
+    return loads.join(rows, LOAD, "left").fillna(0, kinds).select(*LOAD, "seconds", *kinds, *per_second)
+
+
 def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)

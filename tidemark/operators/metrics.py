@@ -10,7 +10,7 @@ driver loop become one grouped aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Jobs of a workflow that are not measured: the data generator, the metrics
@@ -161,6 +161,29 @@ def long_report(enriched: DataFrame, samples: DataFrame) -> DataFrame:
     return metrics.select(*cols).unionByName(runtime.select(*cols))
 
 
+# What tells one series of reported values from another, across workflows.
+SERIES = ["job_name", "metric_name", "number_of_rows", "number_of_columns", "source", "target"]
+
+
+def report_drift(report: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each measured value of the long report beside that of the run before it in its series.
+
+    Runs follow each other by ``collected_at``, then id.  Placeholders are left
+    out first, so a run without a measurement does not break a series.
+    """
+    times = runs.groupBy("workflow_run_id").agg(F.first("collected_at").alias("collected_at"))
+    in_time = Window.partitionBy(*SERIES).orderBy("collected_at", "workflow_run_id")
+    value, before = F.col("metric_value"), F.col("previous_value")
+    return (
+        report.filter(value != MISSING).join(times, "workflow_run_id")
+        .withColumn("previous_run_id", F.lag("workflow_run_id").over(in_time))
+        .withColumn("previous_value", F.lag("metric_value").over(in_time))
+        .filter(F.col("previous_run_id").isNotNull())
+        .select("workflow_run_id", *SERIES, "collected_at", "previous_run_id", "previous_value", "metric_value",
+                F.round(value - before, 6).alias("change"), F.when(before != 0, value / before).alias("ratio"))
+    )
+
+
 def wide_report(enriched: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per run and job with one column per driver metric (no execution time)."""
     spec = metric_spec(enriched.sparkSession)

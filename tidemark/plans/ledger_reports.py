@@ -124,3 +124,42 @@ f AS (SELECT tablename, sum(CASE WHEN d = 0 THEN 1 ELSE 0 END) AS failed
 SELECT f.tablename, coalesce(d.done_batches, 0) AS done_batches, d.avg_seconds, d.max_seconds, f.failed
 FROM f LEFT JOIN d USING (tablename)
 """
+
+
+def stale_load_files(spark: SparkSession, data_dir: str, before: str = "2024-05-01 00:00:00") -> DataFrame:
+    """Files that unfinished loads left behind and that can be deleted; loads begun from ``before`` on may still run."""
+    files = L.load_files(read_table(spark, data_dir, "commit_files"))
+    return L.stale_files(read_table(spark, data_dir, "batch_ledger"), files, before).select(
+        "file_path", *L.LOAD, "row_kind", "row_count", "size_bytes", "in_ledger")
+
+
+STALE_LOAD_FILES_SQL = """
+SELECT DISTINCT f.file_path, f.tablename, f.batch_id, f.batch_ts, f.row_kind, f.row_count, f.size_bytes,
+       EXISTS (SELECT 1 FROM batch_ledger b WHERE b.tablename = f.tablename AND b.batch_id = f.batch_id
+               AND b.batch_ts = f.batch_ts) AS in_ledger
+FROM commit_files f
+WHERE f.batch_ts < TIMESTAMP '2024-05-01 00:00:00'
+  AND NOT EXISTS (SELECT 1 FROM batch_ledger b WHERE b.tablename = f.tablename AND b.batch_id = f.batch_id
+                  AND b.batch_ts = f.batch_ts AND b.batch_status = 'DONE')
+"""
+
+
+def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows staged, inserted and closed per second of each finished load."""
+    return L.throughput(read_table(spark, data_dir, "batch_ledger"),
+                        L.load_files(read_table(spark, data_dir, "commit_files")))
+
+
+LOAD_THROUGHPUT_SQL = """
+WITH loads AS (SELECT tablename, batch_id, batch_ts, (epoch_us(max(end_ts)) - epoch_us(min(start_ts))) / 1e6 AS seconds
+               FROM batch_ledger WHERE batch_status = 'DONE' GROUP BY ALL),
+files AS (SELECT DISTINCT file_path, tablename, batch_id, batch_ts, row_kind, row_count FROM commit_files),
+sums AS (SELECT l.tablename, l.batch_id, l.batch_ts, any_value(l.seconds) AS seconds,
+                CAST(coalesce(sum(row_count) FILTER (row_kind = 'staged'), 0) AS BIGINT) AS staged,
+                CAST(coalesce(sum(row_count) FILTER (row_kind = 'inserted'), 0) AS BIGINT) AS inserted,
+                CAST(coalesce(sum(row_count) FILTER (row_kind = 'closed'), 0) AS BIGINT) AS closed
+         FROM loads l LEFT JOIN files USING (tablename, batch_id, batch_ts) GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN seconds > 0 THEN staged / seconds END, CASE WHEN seconds > 0 THEN inserted / seconds END,
+       CASE WHEN seconds > 0 THEN closed / seconds END
+FROM sums
+"""

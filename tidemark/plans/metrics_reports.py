@@ -126,6 +126,25 @@ FROM cols c
 """
 
 
+def metric_report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each reported metric since the last run of the same job on a workload of the same size and kind."""
+    return M.report_drift(metrics_long(spark, data_dir), read_table(spark, data_dir, "workflow_runs"))
+
+
+METRIC_REPORT_DRIFT_SQL = f"""
+WITH rep AS ({_LONG_SQL}),
+runs AS (SELECT workflow_run_id, any_value(collected_at) AS collected_at FROM workflow_runs GROUP BY 1),
+lagged AS (
+  SELECT workflow_run_id, job_name, metric_name, number_of_rows, number_of_columns, source, target, collected_at,
+         lag(workflow_run_id) OVER s AS previous_run_id, lag(metric_value) OVER s AS previous_value, metric_value
+  FROM rep JOIN runs USING (workflow_run_id) WHERE metric_value <> -1.0
+  WINDOW s AS (PARTITION BY job_name, metric_name, number_of_rows, number_of_columns, source, target
+               ORDER BY collected_at, workflow_run_id))
+SELECT *, round(metric_value - previous_value, 6), metric_value / nullif(previous_value, 0)
+FROM lagged WHERE previous_run_id IS NOT NULL
+"""
+
+
 def metrics_history_load(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Collect the long report and append it to a history table through a stage.
 
