@@ -25,11 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.filters import code_filter, may_hold
 from tidemark.llm.storage import fold, materialize, text_slices
 from tidemark.llm.words import per_text, split_words
 from tidemark.sources.tables import read_table
 
 DEPTH = 3
+FILTER_BITS = 28  # 32 MB, whatever the corpus
 START, END = b" ", b"\n"  # stand before and after every text; white space never occurs in other words
 
 
@@ -58,8 +60,8 @@ def sequence_codes(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))).view(np.int64)
 
 
-def text_sequences(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Codes of the sequences of 1, 2, ... words that end at each place of all texts in one row.
+def text_sequences(texts: pa.Array, depth: int = DEPTH) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Codes of the sequences of 1, 2, ... ``depth`` + 1 words that end at each place of all texts in one row.
 
     Also the number of places before each one in its text, and where each text begins.  A sequence
     of k words is whole if at least k - 1 places stand before its end.
@@ -73,33 +75,47 @@ def text_sequences(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.nd
     line[np.arange(len(words.codes)) + 2 * np.repeat(text, np.diff(words.first)) + 1] = names[words.codes]
     line[starts[:-1]], line[starts[1:] - 1] = start, end
     codes = [line]
-    for _ in range(DEPTH):
+    for _ in range(depth):
         codes.append(sequence_codes(np.roll(codes[-1], 1), codes[-1]))
     return codes, np.arange(len(line)) - np.repeat(starts[:-1], np.diff(starts)), starts
 
 
-def sequence_counts(docs: DataFrame, least: int) -> DataFrame:
-    """(length, context, suffix, code, n) of all sequences of two and more words that ``docs`` (text) use ``least`` times."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            codes, before, _ = text_sequences(batch.column(0))
-            for k in range(1, DEPTH + 1):
+def sequence_counts(docs: DataFrame, words: DataFrame, least: int) -> list[DataFrame]:
+    """For 2, 3, ... words: (context, suffix, code, n) of all sequences that ``docs`` (text) use ``least`` times.
+
+    ``words`` has the code and n of every word.  One length is counted at a time: what is used
+    ``least`` times has a front and a back that are, too, so a filter of the shorter sequences
+    leaves most others out before any shuffle.  Those it lets through by chance are counted and dropped.
+    """
+    @F.arrow_udf("long")
+    def joined(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        return pa.array(sequence_codes(context.to_numpy(), suffix.to_numpy()))
+
+    def counted(k: int, shorter: DataFrame) -> DataFrame:
+        held = docs.sparkSession.sparkContext.broadcast(code_filter(shorter, "code", FILTER_BITS))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                codes, before, _ = text_sequences(batch.column(0), k)
                 ends = np.flatnonzero(before >= k)
+                used = may_hold(held.value, codes[k - 1])
+                ends = ends[used[ends] & used[ends - 1]]
                 _, first, n = np.unique(codes[k][ends], return_index=True, return_counts=True)
                 ends = ends[first]
                 for at in range(0, len(ends), 100_000):
                     some = ends[at:at + 100_000]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(some), k + 1, np.int32)), pa.array(codes[k - 1][some - 1]),
-                         pa.array(codes[k - 1][some]), pa.array(n[at:at + 100_000])], ["length", "context", "suffix", "n"])
+                        [pa.array(codes[k - 1][some - 1]), pa.array(codes[k - 1][some]), pa.array(n[at:at + 100_000])],
+                        ["context", "suffix", "n"])
 
-    @F.arrow_udf("long")
-    def joined(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        return pa.array(sequence_codes(context.to_numpy(), suffix.to_numpy()))
+        return materialize(docs.select("text").mapInArrow(count, "context long, suffix long, n long")
+                           .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                           .withColumn("code", joined("context", "suffix")), "sequences")
 
-    return (docs.select("text").mapInArrow(count, "length int, context long, suffix long, n long")
-            .groupBy("length", "context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .withColumn("code", joined("context", "suffix")))
+    levels = [words.where(F.col("n") >= least)]
+    for k in range(1, DEPTH + 1):
+        levels.append(counted(k, levels[-1]))
+    return levels[1:]
 
 
 def train_tree(docs: DataFrame, counts: DataFrame, least: int = 2, divergence: float = 0.01) -> SuffixTree:
@@ -117,14 +133,12 @@ def train_tree(docs: DataFrame, counts: DataFrame, least: int = 2, divergence: f
     starts = counts.where(F.col("word") == F.lit(END)).select(coded(F.lit(START)).alias("code"), "n", F.lit(None).cast("double").alias("base"))
     words = materialize(words.unionByName(starts), "words")
     level = words.select("code", "n", ((F.col("n") + 1) / (totals["n"] + totals["v"] + 1)).alias("chance"))
-    found = materialize(sequence_counts(docs, least), "sequences")
     nothing = F.lit(0.0)
     parts = [words.select("code", "n", "base", nothing.alias("gain"), nothing.alias("backoff"))]
     same = Window.partitionBy("context")
-    for length in range(2, DEPTH + 2):
+    for found in sequence_counts(docs, words, least):
         # The parent stands for the uses of rare words and, once for each word held, for unseen ones.
-        held = (found.where(F.col("length") == length).drop("length")
-                .join(level.select(F.col("code").alias("suffix"), "chance"), "suffix")
+        held = (found.join(level.select(F.col("code").alias("suffix"), "chance"), "suffix")
                 .join(level.select(F.col("code").alias("context"), F.col("n").alias("uses")), "context")
                 .withColumn("held", F.sum("n").over(same))
                 .withColumn("rest", F.greatest(F.col("uses") - F.col("held"), F.lit(0)) + F.count(F.lit(1)).over(same))
@@ -172,49 +186,48 @@ def text_scores(docs: DataFrame, tree: SuffixTree, in_place: int = 500_000) -> D
     """Per row of ``docs`` (doc_id, text): n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` is the log10 probability at the tree's root, ``score`` that of the whole tree.
-    NULL texts are empty: they consist of their end.  ``doc_id`` has to tell the rows apart.
-    The ``in_place`` most used sequences are looked up where the texts are, all others by join.
+    NULL texts are empty: they consist of their end.  Rows may share a ``doc_id`` or have none.
+    The ``in_place`` most used sequences are looked up where the texts are, the tree's others by join.
     """
     value = (F.col("gain") + F.col("backoff")).alias("value")
-    near = most_used(tree.sequences.select("code", "n", "base", value), in_place)
+    wanted = tree.sequences.select("code", "n", "base", value).where("base IS NOT NULL OR value != 0")
+    near = most_used(wanted, in_place)
     names = pa.concat_arrays([pa.array([], pa.int64()), *near["code"].chunks])
     bases, values = (np.append(near[c].to_numpy(), 0.0) for c in ("base", "value"))  # the last stands for all others
     is_word = np.append(~np.isnan(bases[:-1]), False).astype(np.int64)
-    bases = np.nan_to_num(bases)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (names, np.nan_to_num(bases), values, is_word, code_filter(wanted, "code", FILTER_BITS)))
 
-    def places(codes: np.ndarray) -> np.ndarray:
-        return pc.fill_null(pc.index_in(pa.array(codes), names), len(names)).to_numpy()
-
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, bases, values, is_word, held = shared.value
         for batch in text_slices(batches):
             codes, before, starts = text_sequences(batch.column(1))
-            at = places(codes[0])
-            gain = values[at]
-            for k in range(1, DEPTH + 1):
-                gain = gain + np.where(before >= k, values[places(codes[k])], 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(starts) - 1), pa.array(per_text(is_word[at], starts)),
-                 pa.array(per_text(bases[at], starts)), pa.array(per_text(gain, starts))],
-                ["doc_id", "n_tokens", "hits", "logs", "gain"])
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            codes, before, starts = text_sequences(batch.column(1))
-            text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
+            text, gain, rest = np.repeat(np.arange(batch.num_rows), np.diff(starts)), np.zeros(len(before)), []
             for k in range(DEPTH + 1):
-                far = np.flatnonzero((before >= k) & (places(codes[k]) == len(names)))
-                for at in range(0, len(far), 100_000):
-                    some = far[at:at + 100_000]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[some])), pa.array(codes[k][some])], ["doc_id", "code"])
-
-    rows = docs.select("doc_id", "text")
-    wanted = tree.sequences.select("code", "base", value).where("base IS NOT NULL OR value != 0")
-    found = rows.mapInArrow(others, "doc_id long, code long").join(wanted, "code").groupBy("doc_id").agg(
+                at = pc.fill_null(pc.index_in(pa.array(codes[k]), names), len(names)).to_numpy()
+                gain += np.where(before >= k, values[at], 0.0)
+                far = np.flatnonzero((before >= k) & (at == len(names)))
+                rest.append(far[may_hold(held, codes[k][far])])
+                if k == 0:
+                    hits, logs = per_text(is_word[at], starts), per_text(bases[at], starts)
+            owner = np.concatenate([text[far] for far in rest])
+            order = np.argsort(owner, kind="stable")
+            others = np.concatenate([c[far] for c, far in zip(codes, rest)])[order]
+            bounds = np.searchsorted(owner[order], np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(starts) - 1), pa.array(hits), pa.array(logs), pa.array(per_text(gain, starts)),
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(others))],
+                ["doc_id", "n_tokens", "hits", "logs", "gain", "others"])
+
+    rows = materialize(docs.select("doc_id", "text").mapInArrow(
+        scored, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, hits long, logs double, gain double, others array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "scores")
+    found = rows.select("row", F.explode("others").alias("code")).join(wanted, "code").groupBy("row").agg(
         F.count("base").alias("more_hits"), F.sum("base").alias("more_logs"), F.sum("value").alias("more_gain"))
     unseen = float(np.log10(tree.total + tree.distinct + 1))
     more = lambda name: F.coalesce(name, F.lit(0.0))
     base = F.col("logs") + more("more_logs") - F.col("n_tokens") * unseen
-    return rows.mapInArrow(known, "doc_id long, n_tokens long, hits long, logs double, gain double").join(found, "doc_id", "left").select(
+    return rows.drop("others").join(found, "row", "left").select(
         "doc_id", "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
         F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"),
         (base + F.col("gain") + more("more_gain")).alias("score"))
