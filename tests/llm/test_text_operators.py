@@ -131,6 +131,14 @@ def test_mix_comes_near_its_targets(spark):
     assert kept.select(F.sum(mixing.word_count("text"))).first()[0] == sum(r.taken for r in mixed)
 
 
+def test_small_sources_reach_their_targets_in_many_shards(spark):
+    rows = docs(spark, ["w " * (20 + i % 30) for i in range(90)], "small").union(docs(spark, ["v " * 40] * 900, "large"))
+    mixed = mixing.mix_sources(rows, mixing.word_count("text"), weights=(1, 5), shard_rows=2).collect()
+    for source in ("small", "large"):
+        part = [r for r in mixed if r.doc.source == source]
+        assert abs(sum(r.taken for r in part) - part[0].target) <= 32 and all(r.taken <= 2 * r.size for r in part)
+
+
 # ---------------------------------------------------------------- models
 
 def test_language_of_held_out_texts(spark):
@@ -303,3 +311,13 @@ def test_prompts_bear_no_loss(spark, ranks):
     for r in rows:
         sums[r.sequence_id] = sums.get(r.sequence_id, 0) + r.loss_tokens
     assert max(sums.values()) <= 30 and len(sums) < sum(r.length for r in rows) / 30  # fewer than if prompts counted
+
+
+def test_rows_that_share_an_id_are_scored_alone(spark):
+    texts = ["a b c d", "a b", None, "c d a b", "a b c d", "x"] * 3
+    frame = docs(spark, texts)
+    tree = suffix_tree.train_tree(frame, suffix_tree.materialize(suffix_tree.word_counts(frame), "words"))
+    alone = {r.doc_id: tuple(r)[1:] for r in suffix_tree.text_scores(frame, tree).collect()}
+    for in_place in (0, 500_000):
+        shared = suffix_tree.text_scores(frame.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, 7)), tree, in_place).collect()
+        assert sorted(np.round(tuple(r)[1:], 9).tolist() for r in shared) == sorted(np.round(v, 9).tolist() for v in alone.values())

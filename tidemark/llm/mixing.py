@@ -4,7 +4,9 @@ The mix is allotted in blocks of equally many words.  Blocks go to sources by
 highest quotient ``weight / (2 * seats + 1)``, and each source's blocks go to
 its shards the same way, so every shard holds an integer quota.  A shard lines
 its documents up in a seeded order and takes as many blocks as its quota says
-from the front, starting over when the quota exceeds the shard.
+from the front, starting over when the quota exceeds the shard.  What a shard
+cannot take, because its documents are already repeated as often as allowed,
+passes to the source's other shards.
 
 All of it is DataFrame expressions.  Shards spread a source of any size over
 many tasks; per source and shard there is one small row.
@@ -101,9 +103,15 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = (3,
     plan = per_shard.join(
         quotas.select(F.col("source").alias("_s"), F.col("shard").alias("_n"), "shard_quota"),
         F.col("source").eqNullSafe(F.col("_s")) & (F.col("shard") == F.col("_n")),
-    ).select(F.col("source").alias("_s"), F.col("shard").alias("_n"), "source_size", "target",
-             F.least(F.col("shard_quota") * block_words, F.col("shard_size") * repeats).cast("long").alias("_words"),
-             F.col("shard_size").cast("long").alias("_all"))
+    ).withColumns({"_full": (F.col("shard_size") * repeats).cast("long"), "_asked": F.col("shard_quota") * block_words})
+    # What full shards cannot take goes to those with room, in their order.
+    shards_before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    room, lacking = F.greatest(F.col("_full") - F.col("_asked"), F.lit(0)), F.greatest(F.col("_asked") - F.col("_full"), F.lit(0))
+    more = F.sum(lacking).over(Window.partitionBy("source")) - F.coalesce(F.sum(room).over(shards_before), F.lit(0))
+    plan = plan.select(
+        F.col("source").alias("_s"), F.col("shard").alias("_n"), "source_size", "target",
+        (F.least("_asked", "_full") + F.greatest(F.lit(0), F.least(room, more))).alias("_words"),
+        F.col("shard_size").cast("long").alias("_all"))
     drawn = Window.partitionBy("source", "shard").orderBy("_draw", "doc.doc_id", "size").rowsBetween(
         Window.unboundedPreceding, -1)
     again = F.when(F.col("_all") > 0, F.col("_words") % F.col("_all") - F.col("_before")).otherwise(0)
