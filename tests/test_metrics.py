@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 
@@ -65,3 +66,12 @@ def test_metric_quantiles_within_rank_tolerance(spark, data_root):
         assert r.samples == len(vals)
         for q, got in [(0.5, r.q50), (0.9, r.q90), (0.99, r.q99)]:
             assert _rank_ok(vals, q, got)
+
+
+def test_wide_report_lies_under_its_days(spark, sf_mid, tmp_path):
+    for _ in range(2):
+        R.metrics_wide_report(spark, sf_mid, f"{tmp_path}/out")
+    rows = R.metrics_wide_report(spark, sf_mid, f"{tmp_path}/other").collect()
+    days = {"/".join(r.execution_timestamp.split("-")[2::-1]) for r in rows}
+    found = {os.path.relpath(p, f"{tmp_path}/out") for p in glob.glob(f"{tmp_path}/out/*/*/*")}
+    assert found == days and len(os.listdir(f"{tmp_path}/out/{min(days)}")) == 2
