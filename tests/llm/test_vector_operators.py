@@ -55,3 +55,17 @@ def test_links_across_many_shards_of_a_label(spark):
     for centres in 4096, 3:  # many shards, and few that are split into blocks
         got = {r.vec_id: r.n_links for r in link_groups(frame, shard_rows=32, most_centres=centres).collect()}
         assert [got[i] for i in range(len(x))] == want.tolist()
+
+
+def test_measured_reach_keeps_nearly_all_links(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(1500, 64))
+    near = np.concatenate([base[:700] + rng.normal(scale=s, size=(700, 64)) for s in (0.1, 0.25, 0.35)])  # planted near copies
+    x = np.concatenate([base, near]).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), i % 2) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    same = np.arange(len(x)) % 2
+    want = ((unit @ unit.T >= 0.93) & (same[:, None] == same)).sum(1) - 1
+    got = {r.vec_id: r.n_links for r in link_groups(frame, shard_rows=64).collect()}
+    counts = np.array([got[i] for i in range(len(x))])
+    assert want.sum() > 1500 and (counts <= want).all() and counts.sum() >= 0.99 * want.sum()

@@ -7,13 +7,15 @@ of the nearest centre, a vector is searched through the graph: greedily from the
 shard's medoid and its own place, and on through every node in range.  A sample of
 each search is checked against all vectors of the shard, and the search widens
 until it misses nothing there.  Vectors of different home shards are compared pair
-by pair wherever the border between the shards is near enough.  All similarities
-are computed in double precision on the original vectors.
+by pair where the border between the shards is near.  How near is measured: sampled
+vectors are compared with all others of their label, and the distance is set so that
+the links found that way are kept.  All similarities are computed in double precision
+on the original vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -123,14 +125,59 @@ def least_reached(hits: np.ndarray, left: np.ndarray, right: np.ndarray) -> tupl
     return left, right
 
 
-def link_groups(vectors: DataFrame, least: float = 0.93, shard_rows: int = 2048, most_centres: int = 4096) -> DataFrame:
+def border_distance(x: np.ndarray, home: np.ndarray, other: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far unit rows are from the border between the shards of the centres ``home`` and ``other`` (0 if they are one)."""
+    across = centres[home] - centres[other]
+    width = np.linalg.norm(across, axis=-1)
+    return np.maximum(np.einsum("...d,...d->...", x, across), 0) / np.where(width > 0, width, 1)
+
+
+def link_distances(classes: DataFrame, centres: dict[tuple, np.ndarray], least: float, audited: int) -> np.ndarray:
+    """Links of ``audited`` sampled vectors by the distance from a border at which they are found.
+
+    Distances are in hundredths of the longest possible, that between two linked vectors.
+    The sample is compared with all vectors of its label; only counts reach the driver.
+    """
+    sample: dict[tuple, list] = {}
+    for r in classes.orderBy(F.xxhash64(F.lit(17), "id"), "id").limit(audited).select("label", "size", "id", "embedding").collect():
+        sample.setdefault((r["label"], r["size"]), []).append((r["id"], r["embedding"]))
+    longest = np.sqrt(2 - 2 * least)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(101, np.int64)
+        for batch in batches:
+            keys = np.array([hash(k) for k in zip(batch["label"].to_pylist(), batch["size"].to_pylist())])
+            for key, rows in sample.items():
+                at = np.flatnonzero(keys == hash(key))
+                if not len(at) or key not in centres:
+                    continue
+                c, x = centres[key], unit_rows(batch["embedding"].take(pa.array(at)))
+                q = np.array([v for _, v in rows], float)
+                q /= np.linalg.norm(q, axis=1, keepdims=True)
+                i, j = np.nonzero((x @ q.T >= least) & (batch["id"].to_numpy()[at][:, None] != np.array([n for n, _ in rows])))
+                a, b = (x @ c.T).argmax(1)[i], (q @ c.T).argmax(1)[j]
+                far = np.maximum(border_distance(x[i], a, b, c), border_distance(q[j], b, a, c))
+                found += np.bincount(np.minimum(np.ceil(100 * far / longest), 100).astype(int), minlength=101)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(101)), pa.array(found)], ["step", "links"])
+
+    steps = classes.select("label", "size", "id", "embedding").mapInArrow(count, "step long, links long")
+    links = np.zeros(101, np.int64)
+    for r in steps.groupBy("step").agg(F.sum("links").alias("links")).collect():
+        links[r["step"]] = r["links"]
+    return links
+
+
+def link_groups(vectors: DataFrame, least: float = 0.93, shard_rows: int = 2048, most_centres: int = 4096,
+                recall: float = 0.999, audited: int = 512) -> DataFrame:
     """(vec_id, n_links, component_id): vectors of one label with cosine ``least`` or more are linked.
 
     ``vectors`` has vec_id, embedding and label.  Every row is returned; one without a label, or
     whose vector is NULL, zero or holds NULL or non-finite components, links with nothing.  Equal
     vectors stand as one in the graph and count as linked.  Larger clusters than ``shard_rows``
     are split into blocks.  Each pair of vectors meets in one place: the home block of both, or
-    the pair of their home blocks.
+    the pair of their home blocks.  Shards are compared as far apart as it takes to find the
+    share ``recall`` of the links that ``audited`` sampled vectors have; with 1, wherever links
+    are possible, which costs far more on large labels.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     fit = rows.where(usable("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
@@ -143,6 +190,12 @@ def link_groups(vectors: DataFrame, least: float = 0.93, shard_rows: int = 2048,
         centres.setdefault((r["label"], r["size"]), []).append(r["embedding"])
     centres = {k: (lambda c: c / np.linalg.norm(c, axis=1, keepdims=True))(np.array(v, float)) for k, v in centres.items()}
 
+    longest = np.sqrt(2 - 2 * least)
+    part = 1.0
+    if recall < 1 and wanted > 1:
+        links = np.cumsum(link_distances(classes, centres, least, audited))
+        part = float(np.searchsorted(links, recall * links[-1])) / 100 if links[-1] else 0.0
+
     def by_label(labels: pa.Array, embeddings: pa.Array, choose: Callable[[np.ndarray, np.ndarray], list[list[int]]]) -> pa.Array:
         """What ``choose`` makes of the similarities to the centres of a label, and these; centre 0 for labels without."""
         sizes = embeddings.value_lengths().to_pylist()
@@ -162,11 +215,13 @@ def link_groups(vectors: DataFrame, least: float = 0.93, shard_rows: int = 2048,
 
     @F.arrow_udf("array<int>")
     def shards_in_reach(labels: pa.Array, embeddings: pa.Array) -> pa.Array:
-        """Home shards that can hold a linked vector: those whose border is no farther than two linked vectors are apart."""
+        """Home shards that are likely to hold a linked vector: those whose border is near."""
         def choose(sims: np.ndarray, c: np.ndarray) -> list[list[int]]:
+            # A step between linked vectors, in any direction, seldom comes nearer to a border than three deviations.
+            reach = longest * (1 if recall == 1 else min(1, max(part, 3 / np.sqrt(c.shape[1]))))
             home = sims.argmax(1)
             apart = np.sqrt(np.maximum(2 - 2 * c @ c.T, 0))[home]
-            near = sims.max(1)[:, None] - sims <= np.sqrt(2 - 2 * least) * apart + 1e-7
+            near = sims.max(1)[:, None] - sims <= reach * apart + 1e-7
             return [np.flatnonzero(row).tolist() for row in near]
         return by_label(labels, embeddings, choose)
 
