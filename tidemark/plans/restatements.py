@@ -15,6 +15,7 @@ from tidemark.functions.dates import feed_date
 from tidemark.operators.versioning import OPEN
 from tidemark.plans.sales_load import number_files, sales_versions
 from tidemark.plans.sales_reports import read_feed
+from tidemark.workspace import materialize
 
 
 def merged_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,19 +51,20 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per month in which files landed.
     months = files.groupBy("as_of_month").agg(F.max("batch_seq").alias("_last_batch")).withColumn(
         "month", F.row_number().over(Window.orderBy("as_of_month")))
-    batches = files.join(months, "as_of_month").select(
-        "batch_seq", "month", (F.col("batch_seq") == F.col("_last_batch")).alias("_closes"))
+    batches = materialize(files.join(months, "as_of_month").select(
+        "batch_seq", "month", (F.col("batch_seq") == F.col("_last_batch")).alias("_closes")), "batches")
 
     # A version counts from the month of its first batch on, and in that of its last one only if no batch follows there.
-    versions = (
+    # Written, as rows and orders are summed apart.
+    versions = materialize(
         sales_versions(spark, data_dir)
         .join(batches.select(F.col("batch_seq").alias("batchid_in"), F.col("month").alias("first")), "batchid_in")
         .join(batches.select(F.col("batch_seq").alias("batchid_out"), F.col("month").alias("_out"), "_closes"), "batchid_out", "left")
         .withColumn("last", F.when(F.col("batchid_out") == OPEN, F.lit(OPEN)).otherwise(
             F.col("_out") - F.when(F.col("_closes"), 0).otherwise(1)))
         .filter(F.col("first") <= F.col("last"))
-        .withColumn("order_month", F.trunc(feed_date(F.col("OrderDate")), "month").cast("date"))
-    )
+        .select("OrderID", "message_digest", "TotalRevenue", "TotalProfit", "first", "last",
+                F.trunc(feed_date(F.col("OrderDate")), "month").cast("date").alias("order_month")), "reported")
     stated = merged_spans(versions, ["message_digest", "order_month", "TotalRevenue", "TotalProfit"])
     ordered = merged_spans(versions.filter(F.col("OrderID").isNotNull()), ["OrderID", "order_month"])
     nothing = F.lit(0).cast("decimal(38,0)")
