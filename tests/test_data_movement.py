@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.sales import SALES_FIELDS
-from tidemark.plans import sales_load
+from tidemark.plans import sales_load, sales_reports
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +40,11 @@ def test_merge_deals_data_columns_once(spark, feed):
     shown = plan(spark, lambda: sales_load.sales_current_rows(spark, feed))
     dealt = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", shown)
     assert sum("Country" in columns for columns in dealt) == 2  # lines with an order, lines without one
+
+
+def test_orders_are_sketched_per_day_not_per_line(spark, feed):
+    shown = plan(spark, lambda: sales_reports.approx_distinct_orders_per_day(spark, feed))
+    for keys, functions in re.findall(r"Keys \[\d+\]: \[(.*)\]\nFunctions \[\d+\]: \[(.*)\]", shown):
+        assert "approx_count_distinct" not in functions or "line_no" not in keys
+    got = sales_reports.approx_distinct_orders_per_day(spark, feed).orderBy("landed_date").collect()
+    assert [(r.landed_date.day, r.lines, r.orders) for r in got] == [(1, 2, 2), (2, 2, 2), (3, 2, 2), (4, 2, 2)]

@@ -337,10 +337,12 @@ FROM (SELECT DISTINCT * FROM sales_feed) WHERE length({c}) > {n}"""
 def approx_distinct_orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines (exact) and distinct orders (HyperLogLog estimate, ~1% error) per landing day."""
     feed = read_feed(spark, data_dir)
-    return feed.groupBy(F.to_date("landed_at").alias("landed_date")).agg(
-        F.count_distinct(*LINE_ID).alias("lines"),
-        F.approx_count_distinct("Order_ID", 0.01).alias("orders"),
-    )
+    day = F.to_date("landed_at").alias("landed_date")
+    # Counted apart: next to a distinct count, Spark would keep one sketch of orders per line instead of per day.
+    orders = feed.groupBy(day).agg(F.approx_count_distinct("Order_ID", 0.01).alias("orders"))
+    lines = feed.select(*LINE_ID).dropna().repartition(*LINE_ID).distinct().groupBy(day).agg(F.count(F.lit(1)).alias("lines"))
+    return orders.unionByName(lines, allowMissingColumns=True).groupBy("landed_date").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"), F.sum("orders").cast("bigint").alias("orders"))
 
 
 def limit_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
