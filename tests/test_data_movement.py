@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import glob
 import io
 import re
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.sales import SALES_FIELDS
-from tidemark.plans import sales_load, sales_reports
+from tidemark.plans import sales_files, sales_load, sales_reports
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +49,9 @@ def test_orders_are_sketched_per_day_not_per_line(spark, feed):
         assert "approx_count_distinct" not in functions or "line_no" not in keys
     got = sales_reports.approx_distinct_orders_per_day(spark, feed).orderBy("landed_date").collect()
     assert [(r.landed_date.day, r.lines, r.orders) for r in got] == [(1, 2, 2), (2, 2, 2), (3, 2, 2), (4, 2, 2)]
+
+
+def test_csv_copies_are_cut_into_files(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales_files, "RECORDS_PER_FILE", 3, raising=False)
+    assert sales_files.copy_sales_to_files(spark, feed, out=f"{tmp_path}/out").count() == 8
+    assert len(glob.glob(f"{tmp_path}/out/*.csv")) == 3

@@ -10,6 +10,7 @@ from tidemark.sinks.files import check_format, read_dataset, write_dataset
 from tidemark.workspace import new_folder
 
 PART_SUFFIX = "_part"
+RECORDS_PER_FILE = 250_000  # a CSV file whose values may hold line breaks is read by one task
 
 
 def copy_sales_to_files(spark: SparkSession, data_dir: str, fmt: str = "csv",
@@ -18,7 +19,7 @@ def copy_sales_to_files(spark: SparkSession, data_dir: str, fmt: str = "csv",
     fmt = check_format(fmt)
     feed = read_feed(spark, data_dir)
     out = out or new_folder(spark, f"sales_{fmt}")
-    write_dataset(feed, out, fmt)
+    write_dataset(feed, out, fmt, records_per_file=RECORDS_PER_FILE)
     return read_dataset(spark, out, fmt, feed.schema)
 
 
