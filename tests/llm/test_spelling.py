@@ -56,3 +56,10 @@ def test_filter_finds_every_code(spark):
     assert may_hold(held, np.array([r.code for r in codes.collect()])).all()
     others = np.array([r.code for r in spark.range(9_000, 19_000).select(F.xxhash64("id").alias("code")).collect()])
     assert may_hold(held, others).mean() < 0.02
+
+
+def test_vocabulary_is_not_sent_through_the_driver(spark, capsys):
+    words = spark.createDataFrame([("house",)] * 9 + [("hause",)] * 3, "word string")  # made-up words
+    spelling.spelling_variants(words).explain()
+    shown = capsys.readouterr().out
+    assert "SortMergeJoin" in shown and "Broadcast" not in shown

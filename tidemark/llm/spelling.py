@@ -4,6 +4,9 @@ Letters are hashed to a few symbols.  Every word yields the codes of all words o
 that one edit can make of its own, and these are joined with the codes of the vocabulary.
 A filter of the codes in use keeps the others from being shuffled.  Pairs that meet are
 compared letter by letter, so hashing adds comparisons and loses no pair.
+
+Tables here grow with the vocabulary, so they are joined by merging: none is sent whole
+through the driver, however well it packs on disk.
 """
 
 from __future__ import annotations
@@ -97,7 +100,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                                                  ["word", "code"])
 
     met = words.select("word").mapInArrow(variants, "word string, code long").join(
-        words.select("code", F.col("word").alias("near"), F.col("n").alias("near_n")), "code")
+        words.select("code", F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "code")
     return met.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
@@ -106,7 +109,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     roots = materialize(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        joined = materialize(roots.join(further, "root", "left"), "roots")
+        joined = materialize(roots.join(further.hint("merge"), "root", "left"), "roots")
         roots = joined.select("word", F.coalesce("next", "root").alias("root"))
         if not joined.where("next IS NOT NULL").limit(1).count():
             return roots
@@ -123,10 +126,10 @@ def spelling_variants(words: DataFrame, shortest: int = 5, least: int = 3, ratio
         (F.length("word") >= max(1, shortest)) & (F.col("n") >= least)), "words")
     near = near_words(counted).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    seen = materialize(counted.join(near, "word", "left").select(
+    seen = materialize(counted.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(-F.col("best.less") >= F.lit(ratio) * F.col("n"), F.struct(F.col("best.near").alias("form"), (-F.col("best.less")).alias("form_n"))).alias("to")),
         "variants")
     roots = last_forms(seen.where("to IS NOT NULL").select("word", "to.form"))
-    return seen.join(roots, "word", "left").select(
+    return seen.join(roots.hint("merge"), "word", "left").select(
         "word", "to.form", F.coalesce("root", "word").alias("root"), "n", "n_near", "to.form_n")
