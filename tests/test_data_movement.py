@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sales import SALES_FIELDS
 from tidemark.plans import sales_files, sales_load, sales_reports
+from tidemark.streaming import arrivals
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +56,17 @@ def test_csv_copies_are_cut_into_files(spark, feed, tmp_path, monkeypatch):
     monkeypatch.setattr(sales_files, "RECORDS_PER_FILE", 3, raising=False)
     assert sales_files.copy_sales_to_files(spark, feed, out=f"{tmp_path}/out").count() == 8
     assert len(glob.glob(f"{tmp_path}/out/*.csv")) == 3
+
+
+def test_each_commit_reads_its_own_lines(spark, feed, tmp_path, monkeypatch):
+    read = []
+    load = arrivals.VersionedTable.load
+
+    def spied(table, rows, *rest):
+        read.append({re.search(r"_commit=\d+", name)[0] for name in rows.inputFiles() if "_commit=" in name})
+        return load(table, rows, *rest)
+
+    monkeypatch.setattr(arrivals.VersionedTable, "load", spied)
+    got = arrivals.load_sales_restart(spark, feed, f"{tmp_path}/table")
+    assert read == [{f"_commit={n}"} for n in range(4)]
+    assert got.count() == sales_load.sales_versions(spark, feed).count()
