@@ -69,6 +69,17 @@ def test_packed_ids_are_whole(spark, ranks):
         assert [o for o, _, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= pieces[0][2] <= 1024 and len(pieces) <= 64
 
 
+def test_large_batches_are_packed_in_parts(ranks):
+    texts = [f"text {i} " + "some words " * 20_000 for i in range(50)]  # 11 MB in one batch
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array(texts), pa.array([0] * 50)], ["doc_id", "text", "loss_from"])
+    schema = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in packing.PIECES.split(", ")])
+    with open(ranks, encoding="ascii") as lines:
+        encoding = tokens.load_encoding(lines.read())
+    made = list(packing.pack_batches(iter([batch]), encoding, packing.Packer(packing.Limits(), True, 0), 0, schema))
+    assert len(made) == 4 and max(len(set(m["doc_id"].to_pylist())) for m in made[:-1]) < 25
+    assert sum(sum(m["length"].to_pylist()) for m in made) == sum(len(encoding.encode_ordinary(t)) + 1 for t in texts)
+
+
 def test_limits_hold_without_cutting():
     packer = packing.Packer(packing.Limits(100, 3, 30), cut=False, first_sequence=0)
     rng = np.random.default_rng(1)

@@ -16,10 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import text_slices
 from tidemark.llm.tokens import load_encoding, token_ids
 from tidemark.sources.tables import read_table
 
@@ -122,6 +124,24 @@ class Packer:
         self.sequence += 1
 
 
+def pack_batches(batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding, packer: Packer, end: int,
+                 schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Pieces of all rows of ``batches`` (doc_id, text, loss_from), encoded a few megabytes of text at a time."""
+    def placed() -> pa.RecordBatch:
+        columns = zip(*packer.rows) if packer.rows else [[]] * len(schema)
+        packer.rows = []
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    for batch in text_slices(batches):
+        ids, bounds = token_ids(batch.column("text"), encoding, end)
+        for doc_id, first, a, b in zip(batch.column("doc_id").to_pylist(), batch.column("loss_from").to_pylist(),
+                                       bounds[:-1].tolist(), bounds[1:].tolist()):
+            packer.add(doc_id, ids[a:b], min(max(first, 0), b - a))
+        yield placed()
+    packer.finish()
+    yield placed()
+
+
 def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(), end: int = 0,
                    loss_from: str | None = None) -> DataFrame:
     """Pieces of all documents with their place: see ``PIECES``; ``ids`` are little-endian 32-bit.
@@ -131,7 +151,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(),
     ``loss_from`` on, such as the length of a prompt in tokens; without it, or where it is
     NULL, all do.  Sequence ids are unique
     and depend only on how the input is split; offsets run from 0 without gaps.  Nothing is
-    shuffled and a task holds one batch of texts and its pool.
+    shuffled and a task holds the ids of a few megabytes of text and its pool.
     """
     with open(ranks_path, encoding="ascii") as ranks:
         shared = docs.sparkSession.sparkContext.broadcast(ranks.read())  # a vocabulary: fixed size
@@ -139,22 +159,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, limits: Limits = Limits(),
                         for f in docs.sparkSession.createDataFrame([], PIECES).schema])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(shared.value)
         packer = Packer(limits, True, TaskContext.get().partitionId() << 33)
-
-        def placed() -> pa.RecordBatch:
-            columns = zip(*packer.rows) if packer.rows else [[]] * len(schema)
-            packer.rows = []
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-
-        for batch in batches:
-            ids, bounds = token_ids(batch.column("text"), encoding, end)
-            for doc_id, first, a, b in zip(batch.column("doc_id").to_pylist(), batch.column("loss_from").to_pylist(),
-                                           bounds[:-1].tolist(), bounds[1:].tolist()):
-                packer.add(doc_id, ids[a:b], min(max(first, 0), b - a))
-            yield placed()
-        packer.finish()
-        yield placed()
+        return pack_batches(batches, load_encoding(shared.value), packer, end, schema)
 
     first = F.coalesce(F.col(loss_from).cast("long"), F.lit(0)) if loss_from else F.lit(0)
     return docs.select("doc_id", F.col("text").cast("string"), first.alias("loss_from")).mapInArrow(pack, PIECES)
