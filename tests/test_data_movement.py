@@ -70,3 +70,23 @@ def test_each_commit_reads_its_own_lines(spark, feed, tmp_path, monkeypatch):
     got = arrivals.load_sales_restart(spark, feed, f"{tmp_path}/table")
     assert read == [{f"_commit={n}"} for n in range(4)]
     assert got.count() == sales_load.sales_versions(spark, feed).count()
+
+
+def landed_lines(spark, folder, parts):
+    names = [(name, kind) for name, kind in SALES_FIELDS if name != "Order_ID"]
+    landed = F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("landed_at")
+    spark.range(0, 4000, 1, parts).select(
+        F.lit("a.csv").alias("file_name"), F.col("id").cast("int").alias("line_no"), landed, F.col("id").alias("Order_ID"),
+        *[F.lit(None).cast(kind).alias(name) for name, kind in names]).write.parquet(f"{folder}/sales_feed.parquet")
+
+
+@pytest.mark.parametrize("parts, numpart", [(2, 5), (16, 3)])
+def test_output_files_keep_landed_lines_together(spark, tmp_path, parts, numpart):
+    landed_lines(spark, tmp_path, parts)
+    back = sales_files.repartition_output(spark, str(tmp_path), numpart, f"{tmp_path}/out")
+    files = glob.glob(f"{tmp_path}/out/*.parquet")
+    lines = [[r.line_no for r in spark.read.parquet(f).select("line_no").collect()] for f in files]
+    assert len(lines) == numpart and sorted(sum(lines, [])) == list(range(4000)) and back.count() == 4000
+    assert all(sum(a > b for a, b in zip(n, n[1:])) < parts for n in lines)
+    if parts > numpart:  # whole stored parts
+        assert all(len({m // 250 for m in n}) * 250 == len(n) for n in lines)

@@ -54,8 +54,20 @@ def sink_partitioned(spark: SparkSession, data_dir: str, partition_by: list[str]
 
 def repartition_output(spark: SparkSession, data_dir: str, numpart: int = 8,
                        out: str | None = None) -> DataFrame:
-    """Write the feed spread over ``numpart`` output files and read it back."""
+    """Write the feed spread over ``numpart`` output files and read it back.
+
+    Where the feed is stored in enough parts, each file is made of whole ones, and no row moves.
+    Else rows are dealt out in turn as they were read, so that lines of one landed file stay
+    next to each other, which keeps what moves and what is written small.
+    """
     out = out or new_folder(spark, "sales_repartitioned")
     feed = read_feed(spark, data_dir)
-    feed.repartition(numpart).write.parquet(out)
+    parts = feed.rdd.getNumPartitions()
+    # A part without rows could leave a file out; telling them apart reads no column.
+    if parts >= numpart and feed.select(F.spark_partition_id()).distinct().count() == parts:
+        spread = feed.coalesce(numpart)
+    else:
+        dealt = feed.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(numpart)).cast("int"))
+        spread = dealt.repartitionById(numpart, "_part").drop("_part")
+    spread.write.parquet(out)
     return spark.read.parquet(out)
