@@ -90,3 +90,9 @@ def test_output_files_keep_landed_lines_together(spark, tmp_path, parts, numpart
     assert all(sum(a > b for a, b in zip(n, n[1:])) < parts for n in lines)
     if parts > numpart:  # whole stored parts
         assert all(len({m // 250 for m in n}) * 250 == len(n) for n in lines)
+
+
+def test_digests_are_compared_by_code(spark, feed):
+    shown = plan(spark, lambda: sales_load.sales_versions_as_of(spark, feed, 2))
+    for columns in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", shown):
+        assert "message_digest" not in columns
