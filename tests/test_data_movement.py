@@ -92,6 +92,12 @@ def test_output_files_keep_landed_lines_together(spark, tmp_path, parts, numpart
         assert all(len({m // 250 for m in n}) * 250 == len(n) for n in lines)
 
 
+def test_order_reports_deal_no_data_columns(spark, feed):
+    shown = plan(spark, lambda: sales_load.sales_order_history(spark, feed))
+    dealt = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", shown)
+    assert dealt and not any("Country" in columns for columns in dealt)
+
+
 def test_digests_are_compared_by_code(spark, feed):
     shown = plan(spark, lambda: sales_load.sales_versions_as_of(spark, feed, 2))
     for columns in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", shown):
