@@ -93,9 +93,10 @@ def test_output_files_keep_landed_lines_together(spark, tmp_path, parts, numpart
 
 
 def test_order_reports_deal_no_data_columns(spark, feed):
-    shown = plan(spark, lambda: sales_load.sales_order_history(spark, feed))
-    dealt = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", shown)
-    assert dealt and not any("Country" in columns for columns in dealt)
+    for query in sales_load.sales_order_history, sales_load.sales_batch_changes:
+        shown = plan(spark, lambda: query(spark, feed))
+        dealt = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", shown)
+        assert dealt and sum("Country" in columns for columns in dealt) <= (query is sales_load.sales_batch_changes)
 
 
 def test_digests_are_compared_by_code(spark, feed):
