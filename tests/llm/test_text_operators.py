@@ -215,6 +215,22 @@ def test_suffix_tree_keeps_rare_sequences_of_a_large_corpus(spark):
     assert [held.get(codes[k][3]) for k in (1, 2, 3)] == [3, 3, 3]
 
 
+def test_suffix_tree_leaves_little_on_disk(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(3)
+    frame = docs(spark, [" ".join(f"w{w}" for w in rng.zipf(1.3, 400) % 5000) for _ in range(300)])  # made-up words
+    counts = suffix_tree.materialize(suffix_tree.word_counts(frame), "words")
+    monkeypatch.setattr("tidemark.workspace.shared_root", lambda spark: str(tmp_path))
+
+    def size():
+        return sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+
+    tree = suffix_tree.train_tree(frame, counts)
+    held = sum(os.path.getsize(f.removeprefix("file://")) for f in tree.sequences.inputFiles())
+    assert size() < 1.2 * held  # the tables it was made from are empty
+    assert suffix_tree.text_scores(frame, tree, in_place=10).count() == 300
+    assert size() < 1.4 * held
+
+
 def test_suffix_tree_beats_its_root_on_held_out_texts(spark):
     rng = np.random.default_rng(1)
     follow = rng.integers(0, 200, (200, 3))  # made-up language: each word has three successors

@@ -26,12 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.filters import code_filter, may_hold
-from tidemark.llm.storage import fold, materialize, text_slices
+from tidemark.llm.storage import Steps, fold, materialize, no_shuffle_files, text_slices
 from tidemark.llm.words import per_text, split_words
 from tidemark.sources.tables import read_table
 
 DEPTH = 3
 FILTER_BITS = 28  # 32 MB, whatever the corpus
+PARTS, SHARES = 3, 4  # of the texts and of all codes, looked up one after the other: the disk holds the lookups of one
+SLICE = 2 << 20  # bytes of text whose sequences a task holds at once
 START, END = b" ", b"\n"  # stand before and after every text; white space never occurs in other words
 
 
@@ -80,42 +82,39 @@ def text_sequences(texts: pa.Array, depth: int = DEPTH) -> tuple[list[np.ndarray
     return codes, np.arange(len(line)) - np.repeat(starts[:-1], np.diff(starts)), starts
 
 
-def sequence_counts(docs: DataFrame, words: DataFrame, least: int) -> list[DataFrame]:
-    """For 2, 3, ... words: (context, suffix, code, n) of all sequences that ``docs`` (text) use ``least`` times.
+def sequence_counts(docs: DataFrame, shorter: DataFrame, k: int, least: int, steps: Steps) -> DataFrame:
+    """(context, suffix, code, n) of all sequences of ``k`` + 1 words that ``docs`` (text) use ``least`` times.
 
-    ``words`` has the code and n of every word.  One length is counted at a time: what is used
-    ``least`` times has a front and a back that are, too, so a filter of the shorter sequences
-    leaves most others out before any shuffle.  Those it lets through by chance are counted and dropped.
+    ``shorter`` has the code of every sequence of ``k`` words used as often.  What is used ``least``
+    times has a front and a back that are, too, so a filter of the shorter sequences leaves most
+    others out before any shuffle.  Those it lets through by chance are counted and dropped.
     """
     @F.arrow_udf("long")
     def joined(context: pa.Array, suffix: pa.Array) -> pa.Array:
         return pa.array(sequence_codes(context.to_numpy(), suffix.to_numpy()))
 
-    def counted(k: int, shorter: DataFrame) -> DataFrame:
+    with no_shuffle_files(docs.sparkSession):
         held = docs.sparkSession.sparkContext.broadcast(code_filter(shorter, "code", FILTER_BITS))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                codes, before, _ = text_sequences(batch.column(0), k)
-                ends = np.flatnonzero(before >= k)
-                used = may_hold(held.value, codes[k - 1])
-                ends = ends[used[ends] & used[ends - 1]]
-                _, first, n = np.unique(codes[k][ends], return_index=True, return_counts=True)
-                ends = ends[first]
-                for at in range(0, len(ends), 100_000):
-                    some = ends[at:at + 100_000]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(codes[k - 1][some - 1]), pa.array(codes[k - 1][some]), pa.array(n[at:at + 100_000])],
-                        ["context", "suffix", "n"])
-
-        return materialize(docs.select("text").mapInArrow(count, "context long, suffix long, n long")
-                           .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                           .withColumn("code", joined("context", "suffix")), "sequences")
-
-    levels = [words.where(F.col("n") >= least)]
-    for k in range(1, DEPTH + 1):
-        levels.append(counted(k, levels[-1]))
-    return levels[1:]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, size=SLICE):
+            codes, before, _ = text_sequences(batch.column(0), k)
+            ends = np.flatnonzero(before >= k)
+            used = may_hold(held.value, codes[k - 1])
+            ends = ends[used[ends] & used[ends - 1]]
+            _, first, n = np.unique(codes[k][ends], return_index=True, return_counts=True)
+            ends = ends[first]
+            for at in range(0, len(ends), 100_000):
+                some = ends[at:at + 100_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(codes[k - 1][some - 1]), pa.array(codes[k - 1][some]), pa.array(n[at:at + 100_000])],
+                    ["context", "suffix", "n"])
+
+    counts = steps.write(docs.select("text").mapInArrow(count, "context long, suffix long, n long")
+                         .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                         .withColumn("code", joined("context", "suffix")), "sequences")
+    held.destroy()
+    return counts
 
 
 def train_tree(docs: DataFrame, counts: DataFrame, least: int = 2, divergence: float = 0.01) -> SuffixTree:
@@ -128,15 +127,17 @@ def train_tree(docs: DataFrame, counts: DataFrame, least: int = 2, divergence: f
     def coded(words: pa.Array) -> pa.Array:
         return pa.array(word_codes(words))
 
+    steps = Steps(docs.sparkSession)
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    nothing, unnamed = F.lit(0.0), F.lit(None).cast("double")
     words = counts.select(coded("word").alias("code"), "n", F.log10(F.col("n") + 1).alias("base"))
-    starts = counts.where(F.col("word") == F.lit(END)).select(coded(F.lit(START)).alias("code"), "n", F.lit(None).cast("double").alias("base"))
-    words = materialize(words.unionByName(starts), "words")
-    level = words.select("code", "n", ((F.col("n") + 1) / (totals["n"] + totals["v"] + 1)).alias("chance"))
-    nothing = F.lit(0.0)
-    parts = [words.select("code", "n", "base", nothing.alias("gain"), nothing.alias("backoff"))]
+    starts = counts.where(F.col("word") == F.lit(END)).select(coded(F.lit(START)).alias("code"), "n", unnamed.alias("base"))
+    level = steps.write(words.unionByName(starts).withColumn("gain", nothing).withColumn(
+        "chance", (F.col("n") + 1) / (totals["n"] + totals["v"] + 1)), "words")
+    parts = []
     same = Window.partitionBy("context")
-    for found in sequence_counts(docs, words, least):
+    for k in range(1, DEPTH + 1):
+        found = sequence_counts(docs, level.where(F.col("n") >= least), k, least, steps)
         # The parent stands for the uses of rare words and, once for each word held, for unseen ones.
         held = (found.join(level.select(F.col("code").alias("suffix"), "chance"), "suffix")
                 .join(level.select(F.col("code").alias("context"), F.col("n").alias("uses")), "context")
@@ -147,17 +148,17 @@ def train_tree(docs: DataFrame, counts: DataFrame, least: int = 2, divergence: f
                 .withColumn("apart", F.sum(F.col("own") * F.ln(F.col("own") / F.col("chance"))).over(same)
                             + F.col("left") * F.greatest(1 - F.sum("chance").over(same), nothing) * F.ln("left")))
         keeps = F.col("apart") >= divergence
-        level = materialize(held.select(
-            "code", "n", "context", F.when(keeps, F.col("own")).otherwise(F.col("chance")).alias("chance"),
+        longer = steps.write(held.select(
+            "code", "n", "context", unnamed.alias("base"), F.when(keeps, F.col("own")).otherwise(F.col("chance")).alias("chance"),
             F.when(keeps, F.log10(F.col("own") / F.col("chance") / F.col("left"))).otherwise(nothing).alias("gain"),
             F.when(keeps, F.log10("left")).otherwise(nothing).alias("backoff")), "level")
-        unnamed = F.lit(None).cast("double").alias("base")
-        parts.append(level.select("code", "n", unnamed, "gain", nothing.alias("backoff")))
-        parts.append(level.where("backoff < 0").groupBy(F.col("context").alias("code")).agg(F.max("backoff").alias("backoff"))
-                     .select("code", F.lit(0).cast("long").alias("n"), unnamed, nothing.alias("gain"), "backoff"))
-    whole = reduce(DataFrame.unionByName, parts).groupBy("code").agg(
-        F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain"), F.sum("backoff").alias("backoff"))
-    return SuffixTree(materialize(whole, "tree"), totals["n"], totals["v"])
+        steps.drop(found)
+        backoffs = longer.where("backoff < 0").groupBy(F.col("context").alias("code")).agg(F.max("backoff").alias("backoff"))
+        parts.append(steps.write(level.select("code", "n", "base", "gain").join(backoffs, "code", "left").fillna(0.0, ["backoff"]), "tree"))
+        steps.drop(level)
+        level = longer
+    parts.append(level.select("code", "n", "base", "gain", nothing.alias("backoff")))
+    return SuffixTree(reduce(DataFrame.unionByName, parts), totals["n"], totals["v"])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -187,20 +188,25 @@ def text_scores(docs: DataFrame, tree: SuffixTree, in_place: int = 500_000) -> D
 
     ``base_score`` is the log10 probability at the tree's root, ``score`` that of the whole tree.
     NULL texts are empty: they consist of their end.  Rows may share a ``doc_id`` or have none.
-    The ``in_place`` most used sequences are looked up where the texts are, the tree's others by join.
+    The ``in_place`` most used sequences are looked up where the texts are, the tree's others by
+    join, for a part of the texts and a share of all codes at a time.
     """
+    steps = Steps(docs.sparkSession)
     value = (F.col("gain") + F.col("backoff")).alias("value")
     wanted = tree.sequences.select("code", "n", "base", value).where("base IS NOT NULL OR value != 0")
-    near = most_used(wanted, in_place)
+    with no_shuffle_files(docs.sparkSession):
+        near, held = most_used(wanted, in_place), code_filter(wanted, "code", FILTER_BITS)
     names = pa.concat_arrays([pa.array([], pa.int64()), *near["code"].chunks])
     bases, values = (np.append(near[c].to_numpy(), 0.0) for c in ("base", "value"))  # the last stands for all others
     is_word = np.append(~np.isnan(bases[:-1]), False).astype(np.int64)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (names, np.nan_to_num(bases), values, is_word, code_filter(wanted, "code", FILTER_BITS)))
+        (names, np.nan_to_num(bases), values, is_word, held))
+
+    lookups = [f"others_{share}" for share in range(SHARES)]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, bases, values, is_word, held = shared.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             codes, before, starts = text_sequences(batch.column(1))
             text, gain, rest = np.repeat(np.arange(batch.num_rows), np.diff(starts)), np.zeros(len(before)), []
             for k in range(DEPTH + 1):
@@ -211,26 +217,42 @@ def text_scores(docs: DataFrame, tree: SuffixTree, in_place: int = 500_000) -> D
                 if k == 0:
                     hits, logs = per_text(is_word[at], starts), per_text(bases[at], starts)
             owner = np.concatenate([text[far] for far in rest])
-            order = np.argsort(owner, kind="stable")
-            others = np.concatenate([c[far] for c, far in zip(codes, rest)])[order]
-            bounds = np.searchsorted(owner[order], np.arange(batch.num_rows + 1)).astype(np.int32)
+            others = np.concatenate([c[far] for c, far in zip(codes, rest)])
+            lists = []
+            for share in range(SHARES):
+                mine = np.flatnonzero(others % SHARES == share)
+                mine = mine[np.argsort(owner[mine], kind="stable")]
+                bounds = np.searchsorted(owner[mine], np.arange(batch.num_rows + 1)).astype(np.int32)
+                lists.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(others[mine])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(starts) - 1), pa.array(hits), pa.array(logs), pa.array(per_text(gain, starts)),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(others))],
-                ["doc_id", "n_tokens", "hits", "logs", "gain", "others"])
-
-    rows = materialize(docs.select("doc_id", "text").mapInArrow(
-        scored, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, hits long, logs double, gain double, others array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "scores")
-    found = rows.select("row", F.explode("others").alias("code")).join(wanted, "code").groupBy("row").agg(
-        F.count("base").alias("more_hits"), F.sum("base").alias("more_logs"), F.sum("value").alias("more_gain"))
+                [batch.column(0), pa.array(np.diff(starts) - 1), pa.array(hits), pa.array(logs), pa.array(per_text(gain, starts)), *lists],
+                ["doc_id", "n_tokens", "hits", "logs", "gain", *lookups])
+
     unseen = float(np.log10(tree.total + tree.distinct + 1))
     more = lambda name: F.coalesce(name, F.lit(0.0))
     base = F.col("logs") + more("more_logs") - F.col("n_tokens") * unseen
-    return rows.drop("others").join(found, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("gain") + more("more_gain")).alias("score"))
+    schema = (f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, hits long, logs double, gain double, "
+              + ", ".join(f"{name} array<long>" for name in lookups))
+    scores = []
+    for part in range(PARTS):
+        texts = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(PARTS)) == part)
+        rows = steps.write(texts.select("doc_id", "text").mapInArrow(scored, schema).withColumn(
+            "row", F.monotonically_increasing_id()), "lookups")
+        sums = [steps.write(
+            rows.select("row", F.explode(name).alias("code"))
+            .join(wanted.where(F.pmod("code", F.lit(SHARES)) == share), "code").groupBy("row").agg(
+                F.count("base").alias("more_hits"), F.sum("base").alias("more_logs"), F.sum("value").alias("more_gain")), "sums")
+            for share, name in enumerate(lookups)]
+        found = reduce(DataFrame.unionByName, sums).groupBy("row").agg(
+            *[F.sum(name).alias(name) for name in ("more_hits", "more_logs", "more_gain")])
+        scores.append(steps.write(rows.drop(*lookups).join(found, "row", "left").select(
+            "doc_id", "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
+            F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"),
+            (base + F.col("gain") + more("more_gain")).alias("score")), "scores"))
+        for table in [rows, *sums]:
+            steps.drop(table)
+    shared.destroy()
+    return reduce(DataFrame.unionByName, scores)
 
 
 def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
