@@ -62,13 +62,16 @@ def test_each_commit_reads_its_own_lines(spark, feed, tmp_path, monkeypatch):
     read = []
     load = arrivals.VersionedTable.load
 
-    def spied(table, rows, *rest):
-        read.append({re.search(r"_commit=\d+", name)[0] for name in rows.inputFiles() if "_commit=" in name})
-        return load(table, rows, *rest)
+    def spied(table, rows, *rest, **named):
+        read.append(sorted((r.batch_seq, r.file_name, r.line_no) for r in rows.collect()))
+        return load(table, rows, *rest, **named)
 
     monkeypatch.setattr(arrivals.VersionedTable, "load", spied)
     got = arrivals.load_sales_restart(spark, feed, f"{tmp_path}/table")
-    assert read == [{f"_commit={n}"} for n in range(4)]
+    assert read == [[(1 + n // 2, f"{n // 2}.csv", n) for n in range(8)]]  # one merge takes each file's lines once
+    done = spark.read.parquet(f"{tmp_path}/table/ledger").filter("batch_status = 'DONE'")
+    appends = done.groupBy(F.input_file_name()).agg(F.collect_list("batch_id")).collect()
+    assert sorted(r[1] for r in appends) == [[1], [2], [3], [4]]  # progress is saved after each file
     assert got.count() == sales_load.sales_versions(spark, feed).count()
 
 
