@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -215,6 +218,16 @@ def test_suffix_tree_keeps_rare_sequences_of_a_large_corpus(spark):
     assert [held.get(codes[k][3]) for k in (1, 2, 3)] == [3, 3, 3]
 
 
+def test_suffix_tree_deals_sequences_before_grouping(spark):
+    texts, words = spark.createDataFrame([("a b a b",)], "text string"), spark.createDataFrame([(1,)], "code long")
+    planned = SimpleNamespace(write=lambda table, name: table)
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        suffix_tree.sequence_counts(texts, words, 1, 2, planned).explain()
+    before, dealt, after = shown.getvalue().partition("Exchange hashpartitioning(context")
+    assert "HashAggregate" in before and dealt and "HashAggregate" not in after
+
+
 def test_suffix_tree_leaves_little_on_disk(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(3)
     frame = docs(spark, [" ".join(f"w{w}" for w in rng.zipf(1.3, 400) % 5000) for _ in range(300)])  # made-up words

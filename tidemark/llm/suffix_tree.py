@@ -111,6 +111,8 @@ def sequence_counts(docs: DataFrame, shorter: DataFrame, k: int, least: int, ste
                     ["context", "suffix", "n"])
 
     counts = steps.write(docs.select("text").mapInArrow(count, "context long, suffix long, n long")
+                         # Dealt before they are grouped: few repeat within a task, whose memory a table of them would fill.
+                         .repartition("context", "suffix")
                          .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
                          .withColumn("code", joined("context", "suffix")), "sequences")
     held.destroy()
